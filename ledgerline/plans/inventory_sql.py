@@ -8,6 +8,8 @@ which equals the case- and accent-blind collation on the names these tables
 hold.
 """
 
+from ledgerline.schemas import MOVEMENT_WIDTHS
+
 # Shared steps: source order, trimmed spellings, dimensions, typed rows,
 # classification with reject reasons, and the fact.
 INVENTORY_CTES = r"""
@@ -151,3 +153,204 @@ SELECT category, count(*) AS movements, CAST(sum(quantity) AS DECIMAL(22,2)) AS
 FROM movements
 WHERE moved_at BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2024-12-31 00:00:00'
 GROUP BY category ORDER BY total_cost DESC, category"""
+
+# -- staged rows ---------------------------------------------------------------
+
+TABLE_SCAN_SQL = "SELECT * FROM movement_rows"
+
+ROW_COUNT_SQL = "SELECT 'staging loaded' AS step, count(*) AS rows FROM movement_rows"
+
+EMPTY_DATES_SQL = """
+SELECT source_file, line_no, nullif(moved_at, '') AS moved_at, nullif(expires_at, '') AS expires_at
+FROM movement_rows"""
+
+TRIMMED_WAREHOUSE_SQL = """
+SELECT source_file, line_no, trim(coalesce(warehouse, 'SIN_ALMACEN'), ' ') AS warehouse FROM movement_rows"""
+
+PERISHABLE_FLAG_SQL = """
+SELECT source_file, line_no, coalesce(lower(trim(perishable, ' ')) = 'true', false) AS perishable
+FROM movement_rows"""
+
+MOVEMENT_ID_SQL = INVENTORY_CTES + "SELECT source_file, line_no, movement_id FROM typed"
+
+AMOUNTS_SQL = INVENTORY_CTES + "SELECT source_file, line_no, quantity, storage_cost FROM checked"
+
+MOVEMENT_TIME_SQL = INVENTORY_CTES + "SELECT source_file, line_no, moved_at FROM typed"
+
+EXPIRY_TIME_SQL = INVENTORY_CTES + "SELECT source_file, line_no, expires_at FROM typed"
+
+WITH_PRODUCT_SQL = "SELECT source_file, line_no, product FROM movement_rows WHERE trim(product, ' ') <> ''"
+
+REPEATED_IDS_SQL = INVENTORY_CTES + """
+SELECT movement_id, count(*) AS occurrences FROM typed
+WHERE movement_id IS NOT NULL GROUP BY movement_id HAVING count(*) > 1"""
+
+FIRST_PAIRS_SQL = INVENTORY_CTES + """
+SELECT arg_min(wh, ord) AS warehouse, arg_min(prov, ord) AS province
+FROM staged WHERE wh <> '' AND prov <> ''
+GROUP BY lower(strip_accents(wh)), lower(strip_accents(prov))"""
+
+REJECT_REASONS_SQL = INVENTORY_CTES + "SELECT reason, count(*) AS rows FROM fact_rejects GROUP BY reason"
+
+DIMENSION_CONFLICTS_SQL = INVENTORY_CTES + """
+SELECT 'warehouse_province' AS kind, name AS member, variants FROM dim_warehouse WHERE variants > 1
+UNION ALL
+SELECT 'product_flag', name || ' / ' || category, variants FROM dim_product WHERE variants > 1"""
+
+# -- measures, filters and joins over the fact -----------------------------------
+
+MONTH_SQL = INVENTORY_CTES + "SELECT movement_id, CAST(date_trunc('month', moved_at) AS DATE) AS month FROM fact_movement"
+
+TOTAL_COST_SQL = INVENTORY_CTES + "SELECT movement_id, total_cost FROM movements"
+
+MONTHS_TO_EXPIRY_SQL = INVENTORY_CTES + """,
+spans AS (
+    SELECT movement_id, expires_at,
+        least(expires_at, TIMESTAMP '2025-06-15 00:00:00') AS lo,
+        greatest(expires_at, TIMESTAMP '2025-06-15 00:00:00') AS hi
+    FROM fact_movement
+)
+SELECT movement_id,
+    CAST(CASE WHEN expires_at IS NULL THEN NULL ELSE
+        (CASE WHEN expires_at >= TIMESTAMP '2025-06-15 00:00:00' THEN 1 ELSE -1 END) *
+        ((year(hi) * 12 + month(hi)) - (year(lo) * 12 + month(lo))
+         - CASE WHEN day(hi) * 86400 + hour(hi) * 3600 + minute(hi) * 60 + second(hi)
+                   < day(lo) * 86400 + hour(lo) * 3600 + minute(lo) * 60 + second(lo) THEN 1 ELSE 0 END)
+    END AS INTEGER) AS months
+FROM spans"""
+
+NOT_NULL_EXPIRY_SQL = INVENTORY_CTES + "SELECT * FROM fact_movement WHERE expires_at IS NOT NULL"
+
+DATE_RANGE_SQL = INVENTORY_CTES + """
+SELECT * FROM fact_movement
+WHERE moved_at BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2024-12-31 00:00:00'"""
+
+EXPIRY_HORIZON_SQL = INVENTORY_CTES + """
+SELECT f.* FROM fact_movement f JOIN dim_product p USING (product_id)
+WHERE p.perishable AND f.expires_at <= TIMESTAMP '2025-09-13 00:00:00'"""
+
+TRAILING_MONTH_SQL = INVENTORY_CTES + "SELECT * FROM fact_movement WHERE moved_at >= TIMESTAMP '2025-05-15 00:00:00'"
+
+EXPIRY_ORDER_SQL = INVENTORY_CTES + """
+SELECT movement_id, moved_at, expires_at FROM fact_movement WHERE expires_at < moved_at"""
+
+KEY_LOOKUP_SQL = INVENTORY_CTES + """
+SELECT p.source_file, p.line_no, w.warehouse_id, w.name AS warehouse_name
+FROM staged p JOIN dim_warehouse w ON lower(strip_accents(p.wh)) = w.k AND p.wh <> ''"""
+
+PARTIAL_KEY_SQL = INVENTORY_CTES + """
+SELECT s.source_file, s.line_no, p.name AS product_name, p.category
+FROM staged s JOIN dim_product p ON lower(strip_accents(s.prod)) = p.k AND s.prod <> ''"""
+
+OPTIONAL_LOOKUP_SQL = INVENTORY_CTES + "SELECT movement_id, state FROM movements"
+
+SNOWFLAKE_SQL = INVENTORY_CTES + "SELECT movement_id, warehouse, province, product, category FROM movements"
+
+# -- reports --------------------------------------------------------------------
+
+CATEGORY_TOTALS_SQL = INVENTORY_CTES + """
+SELECT category, count(*) AS movements, CAST(sum(quantity) AS DECIMAL(22,2)) AS units,
+       CAST(sum(total_cost) AS DECIMAL(24,2)) AS total_cost
+FROM movements GROUP BY category"""
+
+SORTED_CATEGORY_TOTALS_SQL = CATEGORY_TOTALS_SQL + " ORDER BY total_cost DESC, category"
+
+# The mean is computed from integer cents and rounded half away from zero to
+# six places, so it does not pass through floating point.
+EXPIRING_SQL = INVENTORY_CTES + """,
+grouped AS (
+    SELECT product, count(*) AS stock,
+        CAST(sum(storage_cost * 100) AS HUGEINT) AS cents, count(storage_cost) AS n,
+        min(expires_at) AS first_expiry
+    FROM movements
+    WHERE perishable AND expires_at <= TIMESTAMP '2025-09-13 00:00:00'
+    GROUP BY product
+)
+SELECT product, stock,
+    CASE WHEN n = 0 THEN NULL ELSE CAST(
+        sign(cents) * ((abs(cents) * 20000 + n) // (2 * n)) AS DECIMAL(38,0)) / 1000000 END AS avg_cost,
+    first_expiry
+FROM grouped"""
+
+EXPIRY_DETAIL_SQL = INVENTORY_CTES + """,
+spans AS (
+    SELECT *, least(expires_at, TIMESTAMP '2025-06-15 00:00:00') AS lo,
+        greatest(expires_at, TIMESTAMP '2025-06-15 00:00:00') AS hi
+    FROM movements WHERE expires_at IS NOT NULL
+)
+SELECT movement_id, product, quantity, storage_cost, total_cost,
+    CAST((CASE WHEN expires_at >= TIMESTAMP '2025-06-15 00:00:00' THEN 1 ELSE -1 END) *
+        ((year(hi) * 12 + month(hi)) - (year(lo) * 12 + month(lo))
+         - CASE WHEN day(hi) * 86400 + hour(hi) * 3600 + minute(hi) * 60 + second(hi)
+                   < day(lo) * 86400 + hour(lo) * 3600 + minute(lo) * 60 + second(lo) THEN 1 ELSE 0 END)
+    AS INTEGER) AS months_left
+FROM spans"""
+
+LOAD_SUMMARY_SQL = INVENTORY_CTES + """
+SELECT 'database created' AS status, (SELECT count(*) FROM fact_movement) AS movements,
+       (SELECT count(*) FROM dim_product) AS products, (SELECT count(*) FROM dim_category) AS categories"""
+
+WAREHOUSE_TOTALS_SQL = INVENTORY_CTES + """
+SELECT warehouse, count(*) AS movements, count(quantity) AS with_quantity,
+       CAST(sum(quantity) AS DECIMAL(22,2)) AS units, CAST(sum(total_cost) AS DECIMAL(24,2)) AS total_cost
+FROM movements GROUP BY warehouse"""
+
+PRODUCT_COST_SQL = INVENTORY_CTES + """,
+grouped AS (
+    SELECT product, CAST(sum(storage_cost * 100) AS HUGEINT) AS cents, count(storage_cost) AS n,
+        min(expires_at) AS first_expiry
+    FROM movements GROUP BY product
+)
+SELECT product,
+    CASE WHEN n = 0 THEN NULL ELSE CAST(
+        sign(cents) * ((abs(cents) * 20000 + n) // (2 * n)) AS DECIMAL(38,0)) / 1000000 END AS avg_cost,
+    first_expiry
+FROM grouped"""
+
+MONTH_TOTALS_SQL = INVENTORY_CTES + """
+SELECT CAST(date_trunc('month', moved_at) AS DATE) AS month, count(*) AS movements,
+       CAST(sum(total_cost) AS DECIMAL(24,2)) AS total_cost
+FROM movements GROUP BY 1"""
+
+PROVINCE_CATEGORY_SQL = INVENTORY_CTES + """
+SELECT province, category, count(*) AS movements, CAST(sum(total_cost) AS DECIMAL(24,2)) AS total_cost
+FROM movements
+WHERE moved_at BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2024-12-31 00:00:00'
+GROUP BY province, category"""
+
+STATE_TOTALS_SQL = INVENTORY_CTES + """
+SELECT state, count(*) AS movements, CAST(sum(quantity) AS DECIMAL(22,2)) AS units,
+       CAST(sum(total_cost) AS DECIMAL(24,2)) AS total_cost
+FROM movements GROUP BY state"""
+
+CATEGORY_MONTH_SQL = INVENTORY_CTES + """
+SELECT category, CAST(date_trunc('month', moved_at) AS DATE) AS month, count(*) AS movements,
+       CAST(sum(quantity) AS DECIMAL(22,2)) AS units, CAST(sum(total_cost) AS DECIMAL(24,2)) AS total_cost
+FROM movements GROUP BY 1, 2"""
+
+MISSING_FACT_SQL = INVENTORY_CTES + """
+SELECT c.correction_id, c.movement_id FROM movement_corrections c
+WHERE c.movement_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM fact_movement f WHERE f.movement_id = c.movement_id)"""
+
+
+def _domain_check(column: str, width: int) -> str:
+    problem = f"CASE WHEN length({column}) > {width} THEN 'too_long'"
+    if column in ("quantity", "storage_cost"):
+        text = f"trim(replace({column}, ',', '.'), ' ')"
+        value = f"TRY_CAST(regexp_replace({text}, '(\\.[0-9]{{3}})[0-9]+$', '\\1') AS DECIMAL(38,3))"
+        problem += (
+            f" WHEN regexp_full_match({text}, '[+-]?[0-9]+(\\.[0-9]+)?')"
+            f" AND coalesce(abs(round({value}, 2)) >= 10000000000, true) THEN 'out_of_range'"
+        )
+    problem += " END"
+    return (
+        f"SELECT source_file, line_no, '{column}' AS column_name, {problem} AS problem "
+        f"FROM movement_rows"
+    )
+
+
+# One branch per staged column, generated from the declared widths.
+DOMAIN_VIOLATIONS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    _domain_check(c, w) for c, w in MOVEMENT_WIDTHS.items()
+) + ") WHERE problem IS NOT NULL"
