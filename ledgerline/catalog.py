@@ -35,18 +35,21 @@ def movement_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "movement_rows")
 
 
-def inventory_model(spark: SparkSession, root: str, strict: bool = False) -> InventoryModel:
+def inventory_model(spark: SparkSession, root: str, strict: str | None = None) -> InventoryModel:
     """The dimensions and classified rows of a folder's staged movements.
 
     Built once per session and folder: the dimension tables and spelling maps
     are small and checkpointed, the fact stays a lazy plan over the staging.
+    ``strict`` names a conflict kind ('warehouse_province', 'product_flag' or
+    'all') that makes the call raise instead of returning.
     """
     key = (spark.sparkContext.applicationId, root.rstrip("/"))
     if key not in _models:
         _models[key] = build_model(movement_rows(spark, root))
     model = _models[key]
     if strict:
-        checks.require_empty(model.conflicts, "dimension conflict")
+        found = model.conflicts if strict == "all" else model.conflicts.where(F.col("kind") == strict)
+        checks.require_empty(found, "dimension conflict")
     return model
 
 
@@ -116,7 +119,7 @@ def dim_province(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    return inventory_model(spark, root, strict=True).dim_warehouse()
+    return inventory_model(spark, root, strict="warehouse_province").dim_warehouse()
 
 
 def dim_category(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +127,7 @@ def dim_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
-    return inventory_model(spark, root, strict=True).dim_product()
+    return inventory_model(spark, root, strict="product_flag").dim_product()
 
 
 def dim_state(spark: SparkSession, root: str) -> DataFrame:
