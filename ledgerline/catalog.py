@@ -20,9 +20,18 @@ from ledgerline.operators import checks
 from ledgerline.operators.keys import assign_surrogate_keys as _assign_keys
 from ledgerline.plans import reports as R
 from ledgerline.plans import staging as S
+from ledgerline.operators.dedup import first_per_key
+from ledgerline.operators.dedup import insert_if_absent as _insert_if_absent
+from ledgerline.plans import geography as G
+from ledgerline.plans import loads as L
+from ledgerline.plans import summary
+from ledgerline.plans.corrections import apply_corrections
 from ledgerline.plans.inventory import InventoryModel, build_model, resolve_names
-from ledgerline.session import configure
+from ledgerline.schemas import DEPARTMENT_DDL, FACT_COLUMNS, MONTHLY_SUMMARY_DDL, MUNICIPALITY_DDL
+from ledgerline.session import configure, work_path
+from ledgerline.sources.store import VersionedTable, rebuild
 from ledgerline.sources.tables import read_table
+from ledgerline.sources.views import publish_view
 
 PERIOD = (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
 AS_OF = dt.date(2025, 6, 15)
@@ -330,3 +339,153 @@ def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
     corrections = read_table(spark, root, "movement_corrections")
     missing = checks.check_foreign_key(corrections, facts, "movement_id", "movement_id")
     return missing.select("correction_id", "movement_id")
+
+
+# -- jobs that write tables ------------------------------------------------------
+
+def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build and write the whole warehouse; return the written fact with names."""
+    result = L.build_warehouse(spark, movement_rows(spark, root), work_path(spark, "warehouse"))
+    return L.written_movements(result)
+
+
+def staging_purge(spark: SparkSession, root: str) -> DataFrame:
+    return L.build_and_purge(spark, movement_rows(spark, root), work_path(spark, "warehouse"))
+
+
+def fact_layout(spark: SparkSession, root: str) -> DataFrame:
+    facts, _ = _facts(spark, root)
+    return L.write_fact_layout(facts, work_path(spark, "fact_layout"))
+
+
+def view_publish(spark: SparkSession, root: str, name: str = "movements_view") -> DataFrame:
+    """Publish the movement report under a name and read it back by that name."""
+    publish_view(report_movements(spark, root), name)
+    return spark.table(name)
+
+
+def insert_if_absent(spark: SparkSession, root: str, boundary: dt.datetime = dt.datetime(2024, 1, 1)) -> DataFrame:
+    """Facts of early rows, then later rows inserted first-wins by id."""
+    model = inventory_model(spark, root)
+    valid = model.valid_rows()
+    early = F.col("received_at") < as_timestamp(boundary)
+    with_arrival = valid.join(model.staged.select("source_file", "line_no", "received_at"), ["source_file", "line_no"])
+    target = first_per_key(with_arrival.where(early), ["movement_id"], "order_key")
+    batch = with_arrival.where(~early)
+    cols = FACT_COLUMNS + ["order_key"]
+    merged = _insert_if_absent(target.select(*cols), batch.select(*cols), ["movement_id"], "order_key")
+    return merged.select(*FACT_COLUMNS)
+
+
+def insert_validated(spark: SparkSession, root: str, boundary: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Append the facts of later rows only when none expires before it moved."""
+    model = inventory_model(spark, root)
+    valid = model.valid_rows().join(
+        model.staged.select("source_file", "line_no", "received_at"), ["source_file", "line_no"]
+    )
+    target_rows = first_per_key(valid.where(F.col("received_at") < as_timestamp(boundary)), ["movement_id"], "order_key")
+    table = VersionedTable(spark, work_path(spark, "fact_movement"))
+    table.write(target_rows.select(*FACT_COLUMNS))
+    batch = model.facts().join(table.read().select("movement_id"), "movement_id", "left_anti")
+    L.append_checked(table, batch, L.expiry_violations(batch), "expiry before movement")
+    return table.read()
+
+
+def update_with_recost(spark: SparkSession, root: str) -> DataFrame:
+    """Apply corrections in request order, recosting after each; write the new version."""
+    facts, model = _facts(spark, root)
+    corrections = read_table(spark, root, "movement_corrections")
+    updated, _refused = apply_corrections(facts, corrections, model.states)
+    table = VersionedTable(spark, work_path(spark, "fact_movement"))
+    table.write(updated)
+    names = model.states.select("state_id", F.col("name").alias("state"))
+    return (
+        table.read()
+        .join(model.small(names, "state"), "state_id", "left")
+        .select("movement_id", "state", "quantity", "storage_cost", "applied")
+    )
+
+
+def monthly_summary_refresh(spark: SparkSession, root: str, as_of=dt.date(2024, 6, 15)) -> DataFrame:
+    facts, _ = _facts(spark, root)
+    stored = read_table(spark, root, "stored_months")
+    table = VersionedTable(spark, work_path(spark, "monthly_summary"), MONTHLY_SUMMARY_DDL)
+    table.write(summary.refresh(facts, stored, as_of))
+    return table.read()
+
+
+def monthly_summary_recompute(spark: SparkSession, root: str, as_of=dt.date(2024, 6, 15)) -> DataFrame:
+    facts, _ = _facts(spark, root)
+    stored = read_table(spark, root, "stored_months")
+    table = VersionedTable(spark, work_path(spark, "monthly_summary"), MONTHLY_SUMMARY_DDL)
+    table.write(summary.recompute(facts, stored, as_of))
+    return table.read()
+
+
+# -- geography -------------------------------------------------------------------
+
+def geo_rows(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    return read_table(spark, root, "geo_rows")
+
+
+def geo_departments(spark: SparkSession, root: str) -> DataFrame:
+    return G.departments(geo_rows(spark, root))
+
+
+def geo_municipalities(spark: SparkSession, root: str) -> DataFrame:
+    return G.municipalities(geo_rows(spark, root))
+
+
+def union_table_counts(spark: SparkSession, root: str) -> DataFrame:
+    rows = geo_rows(spark, root)
+    return G.table_counts(G.departments(rows), G.municipalities(rows))
+
+
+def limit_preview(spark: SparkSession, root: str) -> DataFrame:
+    return G.preview(G.municipalities(geo_rows(spark, root)))
+
+
+def project_rename(spark: SparkSession, root: str) -> DataFrame:
+    return G.renamed(geo_rows(spark, root))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return G.null_required(geo_rows(spark, root))
+
+
+def department_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return G.name_variants(geo_rows(spark, root))
+
+
+def department_municipality_counts(spark: SparkSession, root: str) -> DataFrame:
+    return G.municipality_counts(geo_rows(spark, root))
+
+
+def geography_load(spark: SparkSession, root: str) -> DataFrame:
+    tables = L.load_geography(spark, geo_rows(spark, root), work_path(spark, "geography"))
+    return tables["municipalities"].read()
+
+
+def table_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Write departments from odd lines, then rebuild the table from all rows."""
+    rows = geo_rows(spark, root)
+    path = work_path(spark, "departments")
+    rebuild(spark, G.departments(rows.where(F.col("line_no") % 2 == 1)), path, DEPARTMENT_DDL)
+    return rebuild(spark, G.departments(rows), path, DEPARTMENT_DDL)
+
+
+def table_append(spark: SparkSession, root: str, split_line: int = 1000) -> DataFrame:
+    """Municipalities of early lines, then the rest appended only if all checks pass."""
+    rows = geo_rows(spark, root)
+    table = VersionedTable(spark, work_path(spark, "municipalities"), MUNICIPALITY_DDL)
+    table.write(G.municipality_rows(rows.where(F.col("line_no") < split_line)))
+    batch = G.municipality_rows(rows.where(F.col("line_no") >= split_line))
+    combined = table.read().unionByName(batch)
+    nulls = checks.check_not_null(batch, ["municipality_id", "department_id", "name"], ["municipality_id"])
+    repeated = G.repeated_municipalities(combined.withColumnRenamed("name", "municipality_name"))
+    orphans = G.missing_departments(batch, G.departments(rows))
+    violations = nulls.select("municipality_id").unionByName(repeated.select("municipality_id").withColumn(
+        "municipality_id", F.col("municipality_id").cast("string"))).unionByName(orphans.select("municipality_id"))
+    L.append_checked(table, batch, violations, "municipality batch")
+    return table.read()
