@@ -354,3 +354,53 @@ def _domain_check(column: str, width: int) -> str:
 DOMAIN_VIOLATIONS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
     _domain_check(c, w) for c, w in MOVEMENT_WIDTHS.items()
 ) + ") WHERE problem IS NOT NULL"
+
+# -- write jobs read back --------------------------------------------------------
+
+FACT_LAYOUT_SQL = INVENTORY_CTES + """
+SELECT *, CAST(date_trunc('month', moved_at) AS DATE) AS month FROM fact_movement"""
+
+PURGE_COUNTS_SQL = INVENTORY_CTES + """
+SELECT 'staging' AS table_name, 0 AS row_count
+UNION ALL SELECT 'fact_movement', count(*) FROM fact_movement
+UNION ALL SELECT 'dim_province', count(*) FROM dim_province
+UNION ALL SELECT 'dim_warehouse', count(*) FROM dim_warehouse
+UNION ALL SELECT 'dim_category', count(*) FROM dim_category
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'dim_state', count(*) FROM dim_state"""
+
+GUARDED_INSERT_SQL = INVENTORY_CTES + """,
+early AS (
+    SELECT c.* FROM classified c JOIN movement_rows m USING (source_file, line_no)
+    WHERE c.test_reason IS NULL AND m.received_at < TIMESTAMP '2025-01-01 00:00:00'
+),
+target AS (
+    SELECT movement_id, moved_at, warehouse_id, product_id, state_id, quantity, storage_cost, expires_at
+    FROM early QUALIFY ord = min(ord) OVER (PARTITION BY movement_id)
+),
+batch AS (SELECT * FROM fact_movement WHERE movement_id NOT IN (SELECT movement_id FROM target))
+SELECT * FROM target
+UNION ALL SELECT * FROM batch WHERE NOT EXISTS (SELECT 1 FROM batch WHERE expires_at < moved_at)"""
+
+_MONTHLY = """
+    SELECT CAST(date_trunc('month', moved_at) AS DATE) AS month, CAST(count(*) AS INTEGER) AS total_mov,
+        CAST(sum(total_cost) AS DECIMAL(16,2)) AS total_cost
+    FROM {source} GROUP BY 1"""
+
+SUMMARY_REFRESH_SQL = INVENTORY_CTES + """,
+fresh AS (""" + _MONTHLY.format(
+    source="movements WHERE moved_at >= TIMESTAMP '2024-05-15 00:00:00'"
+) + """)
+SELECT month, total_mov, total_cost FROM stored_months
+UNION ALL SELECT * FROM fresh WHERE month NOT IN (SELECT month FROM stored_months)"""
+
+SUMMARY_RECOMPUTE_SQL = INVENTORY_CTES + """,
+touched AS (
+    SELECT DISTINCT CAST(date_trunc('month', moved_at) AS DATE) AS month FROM movements
+    WHERE moved_at >= TIMESTAMP '2024-05-15 00:00:00'
+),
+whole AS (""" + _MONTHLY.format(
+    source="movements WHERE CAST(date_trunc('month', moved_at) AS DATE) IN (SELECT month FROM touched)"
+) + """)
+SELECT month, total_mov, total_cost FROM stored_months WHERE month NOT IN (SELECT month FROM touched)
+UNION ALL SELECT * FROM whole"""
