@@ -52,8 +52,11 @@ def clean_decimal(c: Column | str, precision: int = 12, scale: int = 2) -> Colum
     half-away-from-zero rounding exact for any length of input, and values
     that do not fit ``decimal(precision, scale)`` become NULL.
     """
-    t = trim_spaces(F.regexp_replace(_col(c), ",", "."))
-    cut = F.regexp_replace(t, r"(\.[0-9]{%d})[0-9]+$" % (scale + 1), "$1")
+    t = trim_spaces(F.replace(_col(c), F.lit(","), F.lit(".")))
+    cut = F.when(
+        F.length(F.substring_index(t, ".", -1)) > scale + 1,
+        F.regexp_replace(t, r"(\.[0-9]{%d})[0-9]+$" % (scale + 1), "$1"),
+    ).otherwise(t)
     value = F.round(cut.try_cast(f"decimal(38,{scale + 1})"), scale)
     limit = F.lit(10 ** (precision - scale)).cast("decimal(38,0)")
     fits = F.abs(value) < limit
@@ -63,21 +66,13 @@ def clean_decimal(c: Column | str, precision: int = 12, scale: int = 2) -> Colum
 def parse_timestamp(c: Column | str) -> Column:
     """Parse 'yyyy-M-d[ H:m[:s]]' after trimming spaces; NULL when invalid.
 
-    The shape is checked with one pattern, then the fields go to
-    ``try_make_timestamp_ntz``, which refuses impossible dates such as
-    30 February instead of rolling them over.
+    One pattern checks the shape (so nothing may follow the seconds), then a
+    ``try_cast`` to ``timestamp_ntz`` reads the fields, refusing impossible
+    dates and times such as 30 February or hour 24 instead of rolling them
+    over. No time zone is involved.
     """
     t = trim_spaces(c)
-    parts = F.split(t, "[- :]")
-
-    def field(i: int) -> Column:
-        return F.coalesce(F.get(parts, i), F.lit("0")).cast("int")
-
-    # make_timestamp would roll second 60 into the next minute; refuse it.
-    return F.when(
-        t.rlike(TIMESTAMP_PATTERN) & (field(5) < 60),
-        F.try_make_timestamp_ntz(field(0), field(1), field(2), field(3), field(4), field(5)),
-    )
+    return F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def clean_required_timestamp(c: Column | str, default: dt.datetime = MISSING_MOVED_AT) -> Column:

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.cleaning import (
@@ -207,10 +207,15 @@ class InventoryModel:
         return self._classified
 
     def facts(self) -> DataFrame:
-        """One typed row per movement id: its first valid row in source order."""
-        valid = self.valid_rows()
-        first = valid.groupBy("movement_id").agg(F.min("order_key").alias("order_key"))
-        return valid.join(first, ["movement_id", "order_key"], "left_semi").select(*FACT_COLUMNS)
+        """One typed row per movement id: its first valid row in source order.
+
+        ``row_number() = 1`` lets Spark insert a partial group limit before the
+        shuffle, so each map task sends at most one row per id; an id that
+        holds a large share of the rows costs no more than any other.
+        """
+        first = Window.partitionBy("movement_id").orderBy("order_key")
+        ranked = self.valid_rows().withColumn("_rank", F.row_number().over(first))
+        return ranked.where(F.col("_rank") == 1).select(*FACT_COLUMNS)
 
     def rejects(self) -> DataFrame:
         """Staged rows that did not load, each with the first failing test."""
@@ -358,11 +363,15 @@ def classify_rows(
         clean_decimal("quantity").alias("quantity"),
         clean_decimal("storage_cost").alias("storage_cost"),
         clean_optional_timestamp("expires_at").alias("expires_at"),
-        (
-            (non_blank("quantity") & clean_decimal("quantity").isNull())
-            | (non_blank("storage_cost") & clean_decimal("storage_cost").isNull())
-        ).alias("_bad_amount"),
+        non_blank("quantity").alias("_q_given"),
+        non_blank("storage_cost").alias("_c_given"),
     )
+    # A separate projection, so each cleaned amount is computed once and then
+    # tested for NULL, rather than cleaned a second time inside the test.
+    typed = typed.withColumn(
+        "_bad_amount",
+        (F.col("_q_given") & F.col("quantity").isNull()) | (F.col("_c_given") & F.col("storage_cost").isNull()),
+    ).drop("_q_given", "_c_given")
     typed = typed.join(wh_lookup, "wh", "left").join(pr_lookup, "prod", "left").join(st_lookup, "st", "left")
     reason = (
         F.when(F.col("movement_id").isNull(), F.lit("bad_id"))
