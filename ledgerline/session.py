@@ -16,6 +16,10 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Runtime bloom filters hash join keys with xxhash64, which ignores the
+    # collation: spellings equal under the case- and accent-blind collation
+    # would be pruned before the join. Joins on member names need them off.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
 }
 
 
