@@ -32,6 +32,7 @@ from ledgerline.session import configure, work_path
 from ledgerline.sources.store import VersionedTable, rebuild
 from ledgerline.sources.tables import read_table
 from ledgerline.sources.views import publish_view
+from ledgerline.plans.routines import register_routines
 
 PERIOD = (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
 AS_OF = dt.date(2025, 6, 15)
@@ -489,3 +490,11 @@ def table_append(spark: SparkSession, root: str, split_line: int = 1000) -> Data
         "municipality_id", F.col("municipality_id").cast("string"))).unionByName(orphans.select("municipality_id"))
     L.append_checked(table, batch, violations, "municipality batch")
     return table.read()
+
+
+def sql_routines(spark: SparkSession, root: str) -> DataFrame:
+    """Register the routines, then call the period report from SQL, costliest first."""
+    register_routines(spark, report_movements(spark, root))
+    return spark.sql(
+        "SELECT * FROM category_period(DATE'2024-01-01', DATE'2024-12-31') ORDER BY total_cost DESC, category"
+    )
