@@ -79,6 +79,9 @@ class VersionedTable:
             declared = self.schema
             if isinstance(declared, str):
                 declared = self.spark.createDataFrame([], declared).schema
+            missing = [f.name for f in declared.fields if f.name not in df.columns]
+            if missing:
+                raise ValueError(f"{self.path}: rows lack declared columns {missing}")
             df = df.to(declared)
         v = (self.current_version() or 0) + 1
         while _exists(self.spark, self._folder(v)):
