@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import name_key, non_blank
+from ledgerline.operators.joins import broadcast_if_small
 
 # The fold runs in Python workers; ship it by value so executors need not
 # have this package installed.
@@ -87,7 +88,7 @@ def fold_corrections(facts: DataFrame, corrections: DataFrame, states: DataFrame
     """Final values per corrected movement plus one row per refused correction."""
     state_ref = states.select(F.col("key").alias("_skey"), F.col("state_id").alias("set_state_id"))
     resolved = corrections.withColumn("_skey", F.when(non_blank("set_state"), name_key("set_state"))).join(
-        F.broadcast(state_ref), "_skey", "left"
+        broadcast_if_small(state_ref), "_skey", "left"
     )
     start = facts.select("movement_id", "state_id", "quantity", "storage_cost")
     touched = resolved.join(start, "movement_id")

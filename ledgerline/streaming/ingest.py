@@ -97,9 +97,9 @@ class IngestStore:
         st = dim("state", "state_id", [F.col("name").alias("state")])
         return (
             self.facts()
-            .join(F.broadcast(wh), "warehouse_id")
-            .join(F.broadcast(pr), "product_id")
-            .join(F.broadcast(st), "state_id", "left")
+            .join(broadcast_if_small(wh), "warehouse_id")
+            .join(broadcast_if_small(pr), "product_id")
+            .join(broadcast_if_small(st), "state_id", "left")
             .select(*MOVEMENT_REPORT_COLUMNS)
         )
 
@@ -221,7 +221,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, store: IngestStore) -> None:
     # 4. category totals over all facts ingested so far
     cats = of("product").select(F.col("member_id").alias("product_id"), F.col("parent").alias("category"))
     added = (
-        new_facts.join(F.broadcast(cats), "product_id")
+        new_facts.join(broadcast_if_small(cats), "product_id")
         .groupBy("category")
         .agg(F.count(F.lit(1)).alias("movements"), F.sum("quantity").alias("units"),
              F.sum(total_cost()).alias("total_cost"))
