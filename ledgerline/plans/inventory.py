@@ -37,6 +37,7 @@ from ledgerline.functions.cleaning import (
 )
 from ledgerline.functions.text import NAME_COLLATION, name_key, non_blank, trim_spaces
 from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.operators.lineage import freeze
 from ledgerline.operators.ordering import dense_number, with_source_order
 from ledgerline.schemas import FACT_COLUMNS
 
@@ -79,7 +80,7 @@ def spelling_statistics(staged: DataFrame) -> DataFrame:
         F.grouping("prod").alias("g_prod"),
         F.grouping("st").alias("g_st"),
     )
-    return stats.checkpoint(eager=True)
+    return freeze(stats)
 
 
 def _collated_null() -> Column:
@@ -303,7 +304,7 @@ def build_spellings(members: DataFrame, wp: DataFrame, pcf: DataFrame, st: DataF
         .join(ref("state"), name_key("spelling") == F.col("key"))
         .select(F.lit("state").alias("dim"), "spelling", "member_id")
     )
-    spellings = wh.unionByName(pr).unionByName(stt).checkpoint(eager=True)
+    spellings = freeze(wh.unionByName(pr).unionByName(stt))
     counts = {r["dim"]: r["count"] for r in spellings.groupBy("dim").count().collect()}
     return spellings, counts
 

@@ -9,6 +9,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Every row and column of a stored table, as stored."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """Every row and column of a stored table, as stored.
+
+    Parquet splits follow row groups, so a table written as one large row
+    group is scanned by a single task, and every step before the first
+    shuffle (cleaning, broadcast lookups) then runs on one core. With
+    ``spread`` such a scan, one with fewer splits than the session has cores,
+    is dealt round-robin over the cores once. A table stored in many files or
+    row groups already has enough splits and is read as is, without the
+    extra exchange.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
