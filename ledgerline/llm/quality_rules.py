@@ -203,6 +203,18 @@ def judged_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def good_documents(docs: DataFrame) -> DataFrame:
+    """The documents that the rules keep.
+
+    Verdicts depend on the text and its language alone, so they are joined back by these.
+    """
+    text, lang = free_name(docs, "_text"), free_name(docs, "_language")
+    by = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+    keyed = docs.select(by.alias("text_digest"), "text", "lang")
+    bad = judged_documents(keyed).filter(~F.col("kept")).select(F.col("text_digest").alias(text), F.col("lang").alias(lang)).distinct()
+    return docs.join(bad, (by == F.col(text)) & F.col("lang").eqNullSafe(F.col(lang)), "left_anti")
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")

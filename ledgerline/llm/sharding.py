@@ -87,6 +87,13 @@ def balanced_shards(rows: DataFrame, size: str, order_by: list[str], n_shards: i
     )
 
 
+def sharded_documents(docs: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
+    """The documents, sorted by id, with ``shard`` and ``slot``."""
+    size = free_name(docs, "_size")
+    sized = docs.withColumn(size, document_size(F.col("text")))
+    return balanced_shards(sized, size, ["doc_id"], n_shards).drop(size)
+
+
 def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document in one of 24 shards of nearly equal bytes.
 

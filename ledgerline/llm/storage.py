@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.session import checkpoint_root
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path below the checkpoint folder that nothing uses yet."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` once below the checkpoint folder and read it back.
 
@@ -16,6 +21,6 @@ def stored(df: DataFrame) -> DataFrame:
     and read only the columns they need. The table keeps partitions as they were
     written, but a reader may see them in other splits.
     """
-    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/step-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, "step")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
