@@ -8,6 +8,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from ledgerline.llm.suffix_arrays import common_prefixes, suffix_array, words_at
 
 LEAST_BYTES = 50
 # Bytes of an anchor, and how many anchors start in a string of LEAST_BYTES.
-GRAM = 24
+GRAM = 20
 PLACES = LEAST_BYTES - GRAM + 1
 # Starts of strings that one stretch may hold.
 MAX_STARTS = 64
@@ -46,7 +47,7 @@ def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes ^= hashes >> np.uint64(31)
         hashes += words[8 : 8 + n] * _FACTORS[1]
         hashes ^= hashes >> np.uint64(29)
-        hashes += words[16 : 16 + n] * _FACTORS[2]
+        hashes += words[GRAM - 8 : GRAM - 8 + n] * _FACTORS[2]
         hashes ^= hashes >> np.uint64(32)
         hashes *= _FACTORS[0]
         hashes ^= hashes >> np.uint64(29)
@@ -102,7 +103,8 @@ def shared_anchors(texts: DataFrame, n_buckets: int, many: int) -> DataFrame:
             counts = np.diff(np.r_[cuts, len(anchors)])
             several = np.repeat(counts > 1, counts)
             known = answers(rows[several], anchors[several].astype(np.uint32))
-            yield pa.record_batch([pa.nulls(len(known), pa.int32()), known.column(0), known.column(1), pa.nulls(len(known), pa.binary())], names)
+            pass_on = pa.array((known.column(0).to_numpy() % n_buckets).astype(np.int32))
+            yield pa.record_batch([pass_on, known.column(0), known.column(1), pa.nulls(len(known), pa.binary())], names)
             one = np.where(counts > 1, -counts, rows[cuts])
             anchors = anchors[cuts]
             bucket = ((anchors >> np.uint64(32)) % np.uint64(n_buckets)).astype(np.int32)
@@ -121,6 +123,10 @@ def shared_anchors(texts: DataFrame, n_buckets: int, many: int) -> DataFrame:
                 )
 
     def answer(table: pa.Table) -> pa.Table:
+        known = table.filter(pc.is_valid(table["row"])).select(["row", "anchors"])
+        table = table.filter(pc.is_null(table["row"]))
+        if not len(table):
+            return known
         anchors = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("anchors")])
         rows = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table.column("holders")])
         by = np.argsort(anchors, kind="stable")
@@ -130,14 +136,12 @@ def shared_anchors(texts: DataFrame, n_buckets: int, many: int) -> DataFrame:
         size = np.diff(np.r_[cuts, len(anchors)])
         asking = np.repeat(total > 1, size) & (rows >= 0)
         common = anchors[cuts[total > many]]
-        return pa.Table.from_batches([answers(np.r_[rows[asking], np.full(len(common), -1)], np.r_[anchors[asking], common])])
+        found = answers(np.r_[rows[asking], np.full(len(common), -1)], np.r_[anchors[asking], common])
+        return pa.concat_tables([known, pa.Table.from_batches([found])])
 
     names = ["bucket", "row", "anchors", "holders"]
-    gathered = stored(
-        texts.select("row", "text").mapInArrow(gather, "bucket int, row long, anchors binary, holders binary")
-    )
-    met = gathered.filter("bucket is not null").groupBy("bucket").applyInArrow(answer, "row long, anchors binary")
-    return stored(gathered.filter("bucket is null").select("row", "anchors").union(met))
+    gathered = texts.select("row", "text").mapInArrow(gather, "bucket int, row long, anchors binary, holders binary")
+    return stored(gathered.groupBy("bucket").applyInArrow(answer, "row long, anchors binary"))
 
 
 def candidates(texts: DataFrame, common: np.ndarray) -> DataFrame:
@@ -148,39 +152,45 @@ def candidates(texts: DataFrame, common: np.ndarray) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            anchors, pieces, rows, ids, starts = [], [], [], [], []
-
-            def made() -> pa.RecordBatch:
-                columns = [pa.array(anchors, pa.int64()), pa.array(pieces, pa.binary()), pa.array(rows, pa.int64())]
-                return pa.record_batch([*columns, pa.array(ids, pa.int64()), pa.array(starts, pa.int64())], names)
-
-            for row, own, text, held in zip(*(batch.column(i) for i in range(4))):
-                row, own, text = row.as_py(), own.as_py(), text.as_py()
-                wanted = np.frombuffer(b"".join(held.as_py()), np.uint32)
+            pieces, found = [], []
+            for k, (text, held) in enumerate(zip(batch.column(2), batch.column(3))):
+                text = text.as_py()
                 first, size, anchor = stretches(text)
                 low = anchor.astype(np.uint32)
-                kept = np.isin(low, wanted)
-                spread = np.isin(low, common)
-                for s, n, a, alone in zip(first[kept].tolist(), size[kept].tolist(), anchor[kept].view(np.int64).tolist(), spread[kept].tolist()):
-                    for k in range(n if alone else 1):
-                        piece = text[s + k : s + k + LEAST_BYTES] if alone else text[s : s + n + LEAST_BYTES - 1]
-                        anchors.append(int.from_bytes(blake2b(piece, digest_size=8).digest(), "little", signed=True) if alone else a)
-                        pieces.append(piece)
-                        starts.append(s + k)
-                        rows.append(row)
-                        ids.append(own)
-                if len(pieces) > 50_000:
-                    yield made()
-                    for x in (anchors, pieces, rows, ids, starts):
-                        x.clear()
-            yield made()
+                wanted = np.isin(low, np.frombuffer(b"".join(held.as_py()), np.uint32))
+                spread = wanted & np.isin(low, common) if len(common) else None
+                if spread is not None and spread.any():
+                    wanted &= ~spread
+                    each = np.concatenate([np.arange(s, s + n) for s, n in zip(first[spread], size[spread])])
+                    strings = [text[s : s + LEAST_BYTES] for s in each.tolist()]
+                    own = np.array([int.from_bytes(blake2b(x, digest_size=8).digest(), "little") for x in strings], np.uint64)
+                    pieces += strings
+                    found.append((own, each, np.full(len(each), k)))
+                first, last = first[wanted], first[wanted] + size[wanted] + LEAST_BYTES - 1
+                pieces += [text[a:b] for a, b in zip(first.tolist(), last.tolist())]
+                found.append((anchor[wanted], first, np.full(len(first), k)))
+                if len(pieces) > 50_000 or k == len(batch) - 1:
+                    anchors, starts, places = (np.concatenate(x) for x in zip(*found))
+                    rows, ids = (batch.column(i).take(pa.array(places)) for i in (0, 1))
+                    yield pa.record_batch([pa.array(anchors.view(np.int64)), pa.array(pieces, pa.binary()), rows, ids, pa.array(starts)], names)
+                    pieces, found = [], []
 
     names = ["anchor", "stretch", "row", "id", "start"]
     return texts.mapInArrow(cut, "anchor long, stretch binary, row long, id long, start long")
 
 
-def first_holders(pieces: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
-    """For every string of LEAST_BYTES in each piece, the smallest id of a piece that holds it.
+def in_runs(values: np.ndarray, pieces: np.ndarray) -> pa.Array:
+    """The ``values`` of each piece, given by where it starts, as packed pairs of run length and value."""
+    new = np.r_[True, values[1:] != values[:-1]]
+    new[pieces] = True
+    cuts = np.flatnonzero(new)
+    pairs = np.stack([np.diff(np.r_[cuts, len(values)]), values[cuts]], axis=1)
+    offsets = np.r_[np.searchsorted(cuts, pieces), len(cuts)] * pairs.strides[0]
+    return pa.Array.from_buffers(pa.large_binary(), len(pieces), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(pairs)]).cast(pa.binary())
+
+
+def first_holders(pieces: list[bytes], ids: np.ndarray) -> np.ndarray:
+    """For every string of LEAST_BYTES in each piece in turn, the smallest id of a piece that holds it.
 
     The pieces are dealt into suffix arrays of limited size. In each, neighbours that share LEAST_BYTES are equal strings.
     What the arrays found is merged by binary search of their sorted strings.
@@ -202,7 +212,7 @@ def first_holders(pieces: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
         strings = np.ndarray((len(text) - LEAST_BYTES + 1,), f"S{LEAST_BYTES}", text, strides=(1,))[order[heads]]
         number = np.empty(len(text), np.int64)
         number[order] = np.repeat(np.arange(len(heads)), np.diff(np.r_[heads, len(order)]))
-        arrays.append((strings, least, number, left >= LEAST_BYTES, own))
+        arrays.append((strings, least, number[left >= LEAST_BYTES]))
     for i, (strings, least, *_) in enumerate(arrays):
         for others, theirs, *_ in arrays[:i]:
             at = np.minimum(np.searchsorted(others, strings), len(others) - 1)
@@ -210,10 +220,7 @@ def first_holders(pieces: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
             lower = np.minimum(least[same], theirs[at[same]])
             least[same] = lower
             theirs[at[same]] = lower
-    found = []
-    for _, least, number, whole, own in arrays:
-        found += np.split(least[number[whole]], np.cumsum(own - LEAST_BYTES + 1)[:-1])
-    return found
+    return np.concatenate([least[number] for _, least, number in arrays])
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -242,12 +249,13 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     found = candidates(held, np.concatenate([*common, np.empty(0, np.uint32)])).withColumn("digest", F.xxhash64("stretch"))
 
     def holders(table: pa.Table) -> pa.Table:
-        least = first_holders(table.column("stretch").to_pylist(), table.column("id").to_numpy())
-        lowest = pa.array(np.array([x.min() for x in least]))
-        packed = pa.array([x.tobytes() for x in least], pa.binary())
-        return pa.table([table.column("anchor"), table.column("digest"), lowest, packed], ["anchor", "digest", "lowest", "holders"])
+        stretches = table.column("stretch").to_pylist()
+        least = first_holders(stretches, table.column("id").to_numpy())
+        starts = np.cumsum([0] + [len(x) - LEAST_BYTES + 1 for x in stretches[:-1]])
+        lowest = pa.array(np.minimum.reduceat(least, starts))
+        return pa.table([table.column("anchor"), table.column("digest"), lowest, in_runs(least, starts)], ["anchor", "digest", "lowest", "holders"])
 
-    distinct = found.groupBy("anchor", "digest", "stretch").agg(F.min("id").alias("id"))
+    distinct = found.groupBy("anchor", "stretch").agg(F.min("id").alias("id")).withColumn("digest", F.xxhash64("stretch"))
     bucket = F.pmod(F.shiftright("anchor", 7), F.lit(n_buckets))
     judged = distinct.groupBy(bucket.alias("bucket")).applyInArrow(holders, "anchor long, digest long, lowest long, holders binary")
     covered = (
@@ -267,14 +275,15 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
 
 def without_repeats(texts: pd.Series, ids: pd.Series, starts: pd.Series, holders: pd.Series) -> pd.DataFrame:
-    """Cut from each text the strings that a smaller id holds: those from each start on have ``holders`` in turn."""
+    """Cut from each text the strings that a smaller id holds: those from each start on have ``holders`` in turn, packed by ``in_runs``."""
     kept, removed = [], []
-    for text, own, places, least in zip(texts, ids, starts, holders):
+    for text, own, places, firsts_of in zip(texts, ids, starts, holders):
         runs = []
         if places is not None:
             change = np.zeros(len(text) + 1, np.int32)
-            for start, firsts in zip(places, least):
-                gone = start + np.flatnonzero(np.frombuffer(firsts, np.int64) < own)
+            for start, firsts in zip(places, firsts_of):
+                sizes, ids_of = np.frombuffer(firsts, np.int64).reshape(-1, 2).T
+                gone = start + np.flatnonzero(np.repeat(ids_of < own, sizes))
                 change[gone] += 1
                 change[gone + LEAST_BYTES] -= 1
             inside = np.cumsum(change[:-1]) > 0

@@ -75,9 +75,8 @@ def test_arrays_are_merged(monkeypatch):
     at_once = rp.first_holders(pieces, ids)
     monkeypatch.setattr(rp, "ARRAY_BYTES", 700)
     merged = rp.first_holders(pieces, ids)
-    for piece, a, b in zip(pieces, at_once, merged):
-        strings = [piece[i : i + 50] for i in range(len(piece) - 49)]
-        assert a.tolist() == b.tolist() == [min(o for p, o in zip(pieces, ids) if s in p) for s in strings]
+    strings = [piece[i : i + 50] for piece in pieces for i in range(len(piece) - 49)]
+    assert at_once.tolist() == merged.tolist() == [min(o for p, o in zip(pieces, ids) if s in p) for s in strings]
 
 
 def test_no_documents(spark):
