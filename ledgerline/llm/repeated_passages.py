@@ -129,8 +129,11 @@ def shared_anchors(texts: DataFrame, n_buckets: int, many: int) -> DataFrame:
             return known
         anchors = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("anchors")])
         rows = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table.column("holders")])
-        by = np.argsort(anchors, kind="stable")
+        by = np.lexsort((rows, anchors))
         anchors, rows = anchors[by], rows[by]
+        # Copies of one text in several batches are one text; counts are kept.
+        new = np.r_[True, (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])] | (rows < 0)
+        anchors, rows = anchors[new], rows[new]
         cuts = cut_at(anchors)
         total = np.add.reduceat(np.where(rows < 0, -rows, 1), cuts)
         size = np.diff(np.r_[cuts, len(anchors)])
@@ -230,14 +233,18 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     these names are replaced. Strings are compared as the texts came, not as they are left. Null texts are empty. A
     document without an id comes after all others. Rows of equal id take nothing from each other.
 
-    Short anchors tell which stretches can repeat at all. These are dealt out by anchor, equal ones once, and
+    Of equal texts only the first one is searched; the others go whole. Short anchors tell which stretches can repeat at all. These are dealt out by anchor, equal ones once, and
     suffix arrays find the first holder of each string in them.
     """
     docs = docs.drop("kept", "removed")
-    row, hits = free_name(docs, "_row"), free_name(docs, "_hits")
+    names: list[str] = []
+    for stem in ("_row", "_hits", "_first", "_cut"):
+        names.append(free_name(docs, stem, names))
+    row, hits, first, cut = names
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     own = F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID))
-    keyed = docs.withColumn(row, F.xxhash64(own, text).bitwiseAND(NO_ID))
+    keyed = docs.withColumn(row, F.xxhash64("text").bitwiseAND(NO_ID))
+    leads = stored(keyed.groupBy(row).agg(F.min(own).alias(first)))
     texts = keyed.select(F.col(row).alias("row"), text.alias("text"))
     n_bytes, n_texts = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count(F.lit(1))).first()
     n_buckets = int(n_bytes // BUCKET_BYTES) + 1
@@ -245,7 +252,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     common = [np.frombuffer(r.anchors, np.uint32) for r in shared.filter("row = -1").select("anchors").collect()]
     asked = shared.filter("row >= 0").groupBy(F.col("row").alias(row)).agg(F.collect_list("anchors").alias(hits))
     # Both joins read the texts by the same key, so Spark shuffles them once.
-    held = keyed.join(asked, row).select(F.col(row).alias("row"), own.alias("id"), text.alias("text"), F.col(hits).alias("anchors"))
+    held = keyed.join(leads.join(asked, row), row).filter(own == F.col(first)).select(F.col(row).alias("row"), own.alias("id"), text.alias("text"), F.col(hits).alias("anchors"))
     found = candidates(held, np.concatenate([*common, np.empty(0, np.uint32)])).withColumn("digest", F.xxhash64("stretch"))
 
     def holders(table: pa.Table) -> pa.Table:
@@ -265,27 +272,33 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
         .groupBy(F.col("row").alias(row))
         .agg(F.collect_list(F.struct("start", "holders")).alias(hits))
     )
-    cut = free_name(docs, "_cut")
     trim = F.pandas_udf(without_repeats, "kept binary, removed array<struct<start:long,end:long>>")
     return (
-        keyed.join(covered, row, "left")
-        .withColumn(cut, trim(text, own, F.col(f"{hits}.start"), F.col(f"{hits}.holders")))
+        keyed.join(leads.join(covered, row, "left"), row)
+        .withColumn(cut, trim(text, own, F.col(first), F.col(f"{hits}.start"), F.col(f"{hits}.holders")))
         .select(*docs.columns, f"{cut}.kept", f"{cut}.removed")
     )
 
 
-def without_repeats(texts: pd.Series, ids: pd.Series, starts: pd.Series, holders: pd.Series) -> pd.DataFrame:
-    """Cut from each text the strings that a smaller id holds: those from each start on have ``holders`` in turn, packed by ``in_runs``."""
+def without_repeats(texts: pd.Series, ids: pd.Series, firsts: pd.Series, starts: pd.Series, holders: pd.Series) -> pd.DataFrame:
+    """Cut from each text the strings that a smaller id holds.
+
+    ``firsts``: the smallest id with the same text. The strings from each start on have ``holders`` in turn, packed by ``in_runs``.
+    """
     kept, removed = [], []
-    for text, own, places, firsts_of in zip(texts, ids, starts, holders):
+    for text, own, first, places, packed in zip(texts, ids, firsts, starts, holders):
         runs = []
-        if places is not None:
-            change = np.zeros(len(text) + 1, np.int32)
-            for start, firsts in zip(places, firsts_of):
-                sizes, ids_of = np.frombuffer(firsts, np.int64).reshape(-1, 2).T
-                gone = start + np.flatnonzero(np.repeat(ids_of < own, sizes))
-                change[gone] += 1
-                change[gone + LEAST_BYTES] -= 1
+        if first < own and len(text) >= LEAST_BYTES:
+            runs, text = [{"start": 0, "end": len(text)}], b""
+        elif places is not None:
+            size, holder = np.frombuffer(b"".join(packed), np.int64).reshape(-1, 2).T
+            pairs = np.array([len(x) // 16 for x in packed])
+            ahead = np.cumsum(size) - size
+            begin = ahead + np.repeat(np.asarray(places) - ahead[np.cumsum(pairs) - pairs], pairs)
+            gone = holder < own
+            change = np.zeros(len(text) + 1, np.int64)
+            np.add.at(change, begin[gone], 1)
+            np.add.at(change, (begin + size + LEAST_BYTES - 1)[gone], -1)
             inside = np.cumsum(change[:-1]) > 0
             text = np.frombuffer(text, np.uint8)[~inside].tobytes()
             edges = np.flatnonzero(np.diff(np.r_[False, inside, False].astype(np.int8)))
