@@ -114,15 +114,19 @@ class ContextTree:
         np.subtract.at(pooled, parent[level > 0], counts[level > 0])
         result = np.zeros((n, 256), np.float32)
         for bit in range(8):
-            cls._mix_bit(result, counts, pooled, parent, level, bit)
+            # Choices are independent of each other; a few at a time keep memory small.
+            width = 256 >> min(bit, 3)
+            for first in range(0, 256, width):
+                some = slice(first, first + width)
+                cls._mix_bit(result[:, some], counts[:, some], pooled[:, some], parent, level, 1 << max(bit - 3, 0))
         return cls(depth, children, result / np.float32(np.log(10)))
 
     @staticmethod
-    def _mix_bit(result, counts, pooled, parent, level, bit) -> None:
-        """Add the log probabilities of one binary choice to ``result``."""
+    def _mix_bit(result, counts, pooled, parent, level, n_choices) -> None:
+        """Add to ``result`` the log probabilities of ``n_choices`` binary choices that share its columns."""
 
         def split(c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            halves = c.reshape(len(c), 2**bit, 2, -1).sum(axis=3, dtype=np.float64)
+            halves = c.reshape(len(c), n_choices, 2, -1).sum(axis=3, dtype=np.float64)
             return halves[:, :, 0], halves[:, :, 1]
 
         zeros, ones = split(counts)
@@ -154,7 +158,7 @@ class ContextTree:
             still_open[at] *= 1 - stop[at]
         one = np.clip(settled + still_open * rest, 1e-12, 1 - 1e-12)
         choice = np.stack([np.log1p(-one), np.log(one)], axis=2)
-        result += np.repeat(choice.reshape(len(result), -1), 128 >> bit, axis=1).astype(np.float32)
+        result += np.repeat(choice.reshape(len(result), -1), result.shape[1] // (2 * n_choices), axis=1).astype(np.float32)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Log10 probability of each text with its end."""

@@ -149,16 +149,17 @@ def similar_pairs(texts: DataFrame) -> DataFrame:
     """Pairs (a, b) of different texts (digest, text) whose alignment reaches MIN_SIMILARITY.
 
     Texts that share a bucket are compared with one leader, not with each other, so a large group
-    of copies makes one comparison for each member. A text that is unlike a leader may still be like others
+    of copies makes one comparison for each member; the order that picks leaders is the same for all bands, so the
+    members mostly meet the same leader again. A text that is unlike a leader may still be like others
     in the bucket: it is compared with MORE_LEADERS further ones, drawn anew for every bucket.
     """
     members = stored(bucket_rows(texts).distinct())
 
-    def drawn(k: int) -> Column:
-        return F.min(F.struct(F.xxhash64("digest", "band", F.lit(k)).alias("rank"), "digest"))["digest"]
+    def drawn(*seed: Column) -> Column:
+        return F.min(F.struct(F.xxhash64("digest", *seed).alias("rank"), "digest"))["digest"]
 
     leaders = members.groupBy("band", "bucket").agg(
-        F.count(F.lit(1)).alias("n"), drawn(0).alias("leader"), F.array(*[drawn(k) for k in range(1, MORE_LEADERS + 1)]).alias("more")
+        F.count(F.lit(1)).alias("n"), drawn().alias("leader"), F.array(*[drawn(F.col("band"), F.lit(k)) for k in range(1, MORE_LEADERS + 1)]).alias("more")
     )
     met = stored(members.join(leaders.filter("n > 1"), ["band", "bucket"]).select("digest", "leader", "more"))
 
