@@ -16,10 +16,10 @@ from ledgerline.functions.text import _col, trim_spaces
 
 # year-month-day with a 4-digit year and 1-2 digit month and day, optionally
 # followed by one space and hour:minute or hour:minute:second.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?)?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?)?\z"
 # Optional sign, digits, optional fraction (after ',' became '.').
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-DIGITS_PATTERN = r"^[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 # Value given to a movement whose time is missing.
 MISSING_MOVED_AT = dt.datetime(1900, 1, 1, 0, 0, 0)
 

@@ -58,10 +58,7 @@ class IngestStore:
 
     def _read_or_empty(self, path: str, ddl: str) -> DataFrame:
         if _exists(self.spark, f"{path}/_SUCCESS") or _exists(self.spark, path):
-            try:
-                return self.spark.read.schema(ddl).parquet(path)
-            except Exception:
-                pass
+            return self.spark.read.schema(ddl).parquet(path)
         return self.spark.createDataFrame([], ddl)
 
     def facts(self) -> DataFrame:
@@ -271,6 +268,8 @@ def run_ingest(
             on_batch(batch_id)
 
     reader = spark.readStream.schema(MOVEMENT_STAGING_DDL).option("maxFilesPerTrigger", files_per_batch)
+    # A file may arrive long after it was written; the default skips those older than a week.
+    reader = reader.option("maxFileAge", "36500d")
     if file_format == "csv":
         reader = reader.option("header", True)
     stream = reader.format(file_format).load(source_dir)

@@ -1,16 +1,33 @@
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
+from ledgerline.functions.cleaning import clean_decimal, clean_id, clean_optional_timestamp
 from ledgerline.operators.lineage import freeze
-from ledgerline.sources.tables import read_table
+from ledgerline.schemas import MOVEMENT_COLUMNS
+from ledgerline.sources.delimited import read_movement_csv
+
+
+def test_cleaned_values_end_where_the_text_ends(spark):
+    texts = [("12",), ("12\n",), ("2024-01-02",), ("2024-01-02\n",)]
+    out = spark.createDataFrame(texts, "t string").select(clean_id("t"), clean_decimal("t"), clean_optional_timestamp("t")).collect()
+    day = dt.datetime(2024, 1, 2)
+    assert [tuple(r) for r in out] == [(12, Decimal(12), None), (None, None, None), (None, None, day), (None, None, None)]
 
 
-def test_single_split_table_is_spread_over_cores(spark, scratch):
-    spark.range(1000).coalesce(1).write.parquet(f"{scratch}/numbers.parquet")
-    spread = read_table(spark, scratch, "numbers")
-    plain = read_table(spark, scratch, "numbers", spread=False)
-    assert plain.rdd.getNumPartitions() == 1
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+def test_line_numbers_survive_other_splits(spark, scratch):
+    rows = spark.range(4000).select(*[F.concat(F.lit("v"), F.col("id").cast("string")).alias(c) for c in MOVEMENT_COLUMNS])
+    rows.coalesce(1).write.option("header", True).csv(f"{scratch}/lines")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40000")
+    try:
+        read = read_movement_csv(spark, f"{scratch}/lines")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "90000")
+        got = read.select("line_no", MOVEMENT_COLUMNS[0]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r[0], r[1]) for r in got) == [(i + 2, f"v{i}") for i in range(4000)]
 
 
 def test_freeze_keeps_rows_and_cuts_lineage(spark):
