@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from math import log10
@@ -12,12 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.columns import LOWER, UPPER
 from ledgerline.llm.context_tree import context_tree
 from ledgerline.llm.storage import stored
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-SMALL = str.maketrans(UPPER, LOWER)
 FOLDS, HELD_OUT = 7, 2
 # Words whose counts every worker holds; the counts of others are joined.
 FREQUENT_WORDS = 100_000
@@ -29,18 +25,26 @@ def is_held_out(key: Column) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit(""))) % FOLDS == HELD_OUT
 
 
+def words_of(text: pa.Scalar) -> list[bytes]:
+    """UTF-8 words between white space, A-Z as small letters. Bytes, unlike strings, are lowered and split by ASCII rules alone."""
+    return text.as_buffer().to_pybytes().lower().split() if text.is_valid else []
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """How often each word occurs in all texts, A-Z as small letters: (word, count)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
+        def counted() -> pa.RecordBatch:
+            return pa.record_batch([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
+
+        seen: Counter[bytes] = Counter()
         for batch in batches:
             for text in batch.column(0):
-                seen.update(WORD.findall((text.as_py() or "").translate(SMALL)))
+                seen.update(words_of(text))
                 if len(seen) > MAX_COUNTED:
-                    yield pa.record_batch([list(seen), list(seen.values())], ["word", "n"])
+                    yield counted()
                     seen.clear()
-        yield pa.record_batch([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
+        yield counted()
 
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("count"))
 
@@ -61,7 +65,7 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     n_texts = training.count()
     n_tokens, n_kinds = n_words + n_texts, n_distinct + (n_texts > 0)
     top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
-    model = spark.sparkContext.broadcast((tree, {r["word"]: log10(r["count"] + 1) for r in top}))
+    model = spark.sparkContext.broadcast((tree, {r["word"].encode(): log10(r["count"] + 1) for r in top}))
     end = log10(n_texts + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +74,7 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
             texts = batch.column(2)
             totals, known, sums, rare = [], [], [], []
             for text in texts:
-                words = WORD.findall((text.as_py() or "").translate(SMALL))
+                words = words_of(text)
                 found = [x for x in map(frequent.get, words) if x is not None]
                 totals.append(len(words) + 1)
                 known.append(len(found) + (n_texts > 0))

@@ -18,8 +18,9 @@ MAX_REPEATS = 2
 BUDGET_SHARE = 1.5
 WEIGHT_CYCLE = (5, 2, 1)
 SEED = 17
-# Documents of one source that one task puts in order.
+# Documents of one source that one task puts in order, about, and the fewest parts (as a power of two) that its order is cut into.
 ROWS_IN_ORDER = 1_000_000
+LEAST_BITS = 7
 
 Source = str | None
 
@@ -128,8 +129,8 @@ def mix_sources(
     plans = rows.sparkSession.createDataFrame(plan, schema)
 
     # Stretches of the hash range split the order of a large source over many tasks.
-    bits = max(0, math.ceil(math.log2(max(1, sum(n for _, n in totals.values()) / ROWS_IN_ORDER))))
-    ranked = ranked.withColumn(stretch, F.shiftright(rank, 63 - bits) if bits else F.lit(0).cast("long"))
+    bits = max(LEAST_BITS, math.ceil(math.log2(max(1, sum(n for _, n in totals.values()) / ROWS_IN_ORDER))))
+    ranked = ranked.withColumn(stretch, F.shiftright(rank, 63 - bits))
     ahead = Window.partitionBy(key).orderBy(stretch).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranked.groupBy(F.col(source).alias(key), stretch)
