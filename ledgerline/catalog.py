@@ -29,14 +29,15 @@ from ledgerline.plans.corrections import apply_corrections
 from ledgerline.plans.inventory import InventoryModel, build_model, resolve_names
 from ledgerline.schemas import DEPARTMENT_DDL, FACT_COLUMNS, MONTHLY_SUMMARY_DDL, MUNICIPALITY_DDL
 from ledgerline.session import configure, work_path
-from ledgerline.sources.store import VersionedTable, rebuild
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.store import VersionedTable, files_state, rebuild
+from ledgerline.sources.tables import read_table, table_path
 from ledgerline.sources.views import publish_view
 from ledgerline.plans.routines import register_routines
 
 PERIOD = (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
 AS_OF = dt.date(2025, 6, 15)
 
+MAX_MODELS = 4
 _models: dict = {}
 
 
@@ -48,13 +49,16 @@ def movement_rows(spark: SparkSession, root: str) -> DataFrame:
 def inventory_model(spark: SparkSession, root: str, strict: str | None = None) -> InventoryModel:
     """The dimensions and classified rows of a folder's staged movements.
 
-    Built once per session and folder: the dimension tables and spelling maps
-    are small and checkpointed, the fact stays a lazy plan over the staging.
+    Built once per session, folder and state of its files: the dimension tables and spelling maps
+    are small and checkpointed, the fact stays a lazy plan over the staging. New or
+    changed files lead to a new model; the last MAX_MODELS are remembered.
     ``strict`` names a conflict kind ('warehouse_province', 'product_flag' or
     'all') that makes the call raise instead of returning.
     """
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), files_state(spark, table_path(root, "movement_rows")))
     if key not in _models:
+        while len(_models) >= MAX_MODELS:
+            del _models[next(iter(_models))]
         _models[key] = build_model(movement_rows(spark, root))
     model = _models[key]
     if strict:

@@ -23,6 +23,7 @@ Plan shape
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,8 +52,12 @@ class DimensionConflictError(ValueError):
 
 def prepare_staging(rows: DataFrame) -> DataFrame:
     """Staged rows plus source order and the trimmed spellings of every name."""
-    keyed = with_source_order(rows)
-    return keyed.withColumns(
+    return with_spellings(with_source_order(rows))
+
+
+def with_spellings(rows: DataFrame) -> DataFrame:
+    """Staged rows plus the trimmed spellings of every name."""
+    return rows.withColumns(
         {
             "wh": trim_spaces("warehouse"),
             "prov": trim_spaces("province"),
@@ -265,7 +270,7 @@ def build_members(stats: DataFrame):
             F.min_by("prod", "first_seen").alias("name"),
             F.min("first_seen").alias("first_seen"),
             F.min_by("category", "first_seen").alias("parent"),
-            F.max("flag").alias("perishable"),
+            F.min_by("flag", "first_seen").alias("perishable"),
             F.count_distinct("flag").alias("variants"),
         )
         .select("key", "key2", "name", "first_seen", "parent", "perishable", "variants")
@@ -348,10 +353,14 @@ def build_model(rows: DataFrame, strict: bool = False) -> InventoryModel:
 
 
 def classify_rows(
-    staged: DataFrame, wh_lookup: DataFrame, pr_lookup: DataFrame, st_lookup: DataFrame
+    staged: DataFrame, wh_lookup: DataFrame, pr_lookup: DataFrame, st_lookup: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Type every staged row, attach member keys and name its first failing test."""
+    """Type every staged row, attach member keys and name its first failing test.
+
+    Columns of ``staged`` named in ``keep`` pass through.
+    """
     typed = staged.select(
+        *keep,
         "source_file",
         "line_no",
         "order_key",

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.measures import as_timestamp, month_start, months_to_expiry, total_cost
+from ledgerline.functions.measures import as_timestamp, month_start, months_to_expiry, summed_cost, total_cost
 from ledgerline.plans.inventory import InventoryModel, resolve_names
 
 
@@ -65,7 +65,7 @@ def _totals(df: DataFrame, keys: list[str], with_units: bool = True) -> DataFram
     measures = [F.count(F.lit(1)).alias("movements")]
     if with_units:
         measures.append(F.sum("quantity").alias("units"))
-    measures.append(F.sum(total_cost()).alias("total_cost"))
+    measures.append(summed_cost().alias("total_cost"))
     return df.groupBy(*keys).agg(*measures)
 
 
@@ -139,7 +139,7 @@ def agg_count_sum(facts: DataFrame, model: InventoryModel) -> DataFrame:
         F.count(F.lit(1)).alias("movements"),
         F.count("quantity").alias("with_quantity"),
         F.sum("quantity").alias("units"),
-        F.sum(total_cost()).alias("total_cost"),
+        summed_cost().alias("total_cost"),
     )
     names = model.warehouses.select("warehouse_id", F.col("name").alias("warehouse"))
     return per_id.join(model.small(names, "warehouse"), "warehouse_id").select(
@@ -160,7 +160,7 @@ def agg_avg_min(facts: DataFrame, model: InventoryModel) -> DataFrame:
 def agg_by_month(facts: DataFrame) -> DataFrame:
     """Fact count and total cost per calendar month of movement."""
     return facts.groupBy(month_start("moved_at").alias("month")).agg(
-        F.count(F.lit(1)).alias("movements"), F.sum(total_cost()).alias("total_cost")
+        F.count(F.lit(1)).alias("movements"), summed_cost().alias("total_cost")
     )
 
 
@@ -168,7 +168,7 @@ def province_category_totals(facts: DataFrame, model: InventoryModel, start, end
     """Movements and total cost per (province, category) in a date range."""
     in_range = filter_date_range(facts, start, end)
     per_ids = in_range.groupBy("warehouse_id", "product_id").agg(
-        F.count(F.lit(1)).alias("movements"), F.sum(total_cost()).alias("total_cost")
+        F.count(F.lit(1)).alias("movements"), summed_cost().alias("total_cost")
     )
     wh = model.warehouses.select("warehouse_id", "province")
     pr = model.products.select("product_id", "category")

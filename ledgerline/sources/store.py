@@ -28,6 +28,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def files_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, files and time of the last change of a file or folder: differs after files were added, removed or replaced."""
+    fs, jpath = _fs(spark, path)
+    held = fs.getContentSummary(jpath)
+    return held.getLength(), held.getFileCount(), fs.getFileStatus(jpath).getModificationTime()
+
+
 class VersionedTable:
     """A table stored as numbered version folders below ``path``."""
 

@@ -1,90 +1,107 @@
 """Incremental ingest: each arriving staged file is consumed once.
 
 A file stream (``readStream`` with ``trigger(availableNow=True)``) hands
-batches of new files to ``foreachBatch``. Each batch
+batches of new files to ``foreachBatch``. The result is the same as if files came one by one. Each batch
 
-1. derives its own members and merges them into the stored members: stored
+1. derives its own members and adds those not stored yet: stored
    members keep their keys, new ones continue each dimension's numbering in
    order of first appearance;
 2. sets rows aside with a reason (the fact loader's tests, plus ``conflict``
-   for a row that would give a stored warehouse a second province or a
+   for a row that would give a warehouse a second province or a
    product-category pair a second flag, and ``expiry_before_movement``);
-3. appends the first valid row of every movement id not yet stored;
-4. adds the batch's facts to the per-category totals.
-
-Every write is idempotent: members and facts are insert-if-absent, set-aside
-rows are keyed by (file, line), and processed batch ids are logged, so a
-batch replayed after a stop changes nothing. The stream's checkpoint records
-which files were consumed, so a restart reads only new files.
+3. keeps rows whose warehouse or product is no member yet, and tests them again with the next batch;
+4. adds one fact for every movement id not stored yet: the row that could load
+   at the earliest file, then the first in source order;
+5. adds the batch's facts to the totals per category.
+
+Every batch writes its own part of each table, once: a part that is complete is
+never written again. A batch replayed after a stop therefore goes on behind its last complete part. The
+stream's checkpoint records which files were consumed, so a restart reads only new files.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.measures import total_cost
+from ledgerline.functions.measures import summed_cost
 from ledgerline.functions.text import name_key, non_blank
 from ledgerline.operators.joins import broadcast_if_small
-from ledgerline.operators.ordering import dense_number
-from ledgerline.plans.inventory import build_model, classify_rows
-from ledgerline.schemas import FACT_COLUMNS, MOVEMENT_REPORT_COLUMNS, MOVEMENT_STAGING_DDL
-from ledgerline.sources.store import VersionedTable, _exists
-
-MEMBER_DDL = (
-    "dim string, name string, parent string, perishable boolean, member_id int, "
-    "first_batch bigint, first_seen bigint"
-)
-TOTALS_DDL = "category string, movements bigint, units decimal(22,2), total_cost decimal(24,2)"
-QUARANTINE_DDL = "source_file string, line_no bigint, raw_movement_id string, reason string, batch_id bigint"
+from ledgerline.operators.lineage import freeze
+from ledgerline.operators.ordering import LINE_BITS, dense_number
+from ledgerline.plans.inventory import build_members, classify_rows, prepare_staging, spelling_statistics, with_spellings
+from ledgerline.schemas import FACT_COLUMNS, FACT_DDL, MOVEMENT_REPORT_COLUMNS, MOVEMENT_STAGING_DDL
+from ledgerline.sources.store import _fs
+
+# Where a row came from: the batch, and the source order within it.
+ORIGIN_DDL = "first_batch bigint, order_key bigint"
+TABLES = {
+    "members": "dim string, name string, parent string, perishable boolean, member_id int, first_batch bigint, first_seen bigint",
+    "fact_movement": f"{FACT_DDL}, {ORIGIN_DDL}",
+    "set_aside": "source_file string, line_no bigint, raw_movement_id string, reason string",
+    "waiting": f"{MOVEMENT_STAGING_DDL}, {ORIGIN_DDL}",
+    "category_totals": "category string, movements bigint, units decimal(22,2), total_cost decimal(24,2)",
+}
 
 
 @dataclass
 class IngestStore:
-    """Tables kept by the ingest below one root folder."""
+    """Tables kept by the ingest below one root folder, each in one part for every batch."""
 
     spark: SparkSession
     root: str
 
-    def __post_init__(self):
-        self.root = self.root.rstrip("/")
-        self.members = VersionedTable(self.spark, f"{self.root}/members", MEMBER_DDL)
-        self.totals = VersionedTable(self.spark, f"{self.root}/category_totals", TOTALS_DDL)
-        self.facts_path = f"{self.root}/fact_movement"
-        self.quarantine_path = f"{self.root}/quarantine"
-        self.log_path = f"{self.root}/batches"
-
-    def _read_or_empty(self, path: str, ddl: str) -> DataFrame:
-        if _exists(self.spark, f"{path}/_SUCCESS") or _exists(self.spark, path):
-            return self.spark.read.schema(ddl).parquet(path)
-        return self.spark.createDataFrame([], ddl)
+    def parts(self, name: str) -> dict[int, str]:
+        """The folder of every complete part, by batch."""
+        fs, pattern = _fs(self.spark, f"{self.root.rstrip('/')}/{name}/batch-*/try-*/_SUCCESS")
+        folders = [status.getPath().getParent() for status in fs.globStatus(pattern) or []]
+        return {int(f.getParent().getName().removeprefix("batch-")): f.toString() for f in folders}
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], TABLES[name])
+        return self.spark.read.schema(TABLES[name]).parquet(*folders)
+
+    def read(self, name: str, before: int | None = None) -> DataFrame:
+        """A table with the parts of all batches, or of those ``before`` one."""
+        return self._read(name, [f for b, f in sorted(self.parts(name).items()) if before is None or b < before])
+
+    def put(self, name: str, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Write a batch's part of a table unless it is complete, and return it as stored."""
+        if batch_id not in self.parts(name):
+            schema = self.spark.createDataFrame([], TABLES[name]).schema
+            folder = f"{self.root.rstrip('/')}/{name}/batch-{batch_id:09d}/try-{uuid.uuid4().hex}"
+            rows.select(*schema.names).to(schema).write.parquet(folder)
+        return self._read(name, [self.parts(name)[batch_id]])
+
+    def waiting(self, before: int | None = None) -> DataFrame:
+        """Rows that waited for a member after the last batch, or after the last one ``before`` a batch."""
+        found = {b: f for b, f in self.parts("waiting").items() if before is None or b < before}
+        return self._read("waiting", [found[max(found)]] if found else [])
 
     def facts(self) -> DataFrame:
-        fact_ddl = ", ".join(
-            f"{c} {t}" for c, t in zip(FACT_COLUMNS, [
-                "bigint", "timestamp_ntz", "int", "int", "int", "decimal(12,2)", "decimal(12,2)", "timestamp_ntz"
-            ])
+        return self.read("fact_movement").select(*FACT_COLUMNS)
+
+    def totals(self) -> DataFrame:
+        """Movements, units and cost per category over all facts so far."""
+        return self.read("category_totals").groupBy("category").agg(
+            F.sum("movements").alias("movements"),
+            F.sum("units").cast("decimal(22,2)").alias("units"),
+            F.sum("total_cost").cast("decimal(24,2)").alias("total_cost"),
         )
-        return self._read_or_empty(self.facts_path, fact_ddl)
-
-    def quarantine(self) -> DataFrame:
-        return self._read_or_empty(self.quarantine_path, QUARANTINE_DDL)
 
-    def done_batches(self) -> set[int]:
-        log = self._read_or_empty(self.log_path, "batch_id bigint")
-        return {r[0] for r in log.collect()}
-
-    def keyed_members(self) -> DataFrame:
-        m = self.members.read()
+    def keyed_members(self, before: int | None = None) -> DataFrame:
+        m = self.read("members", before)
         return m.withColumn("key", name_key("name")).withColumn(
             "key2", F.when(F.col("dim") == "product", name_key("parent"))
         )
 
     def movements(self) -> DataFrame:
         """Ingested facts with member names, in the movement report's shape."""
-        m = self.members.read()
+        m = self.read("members")
 
         def dim(name, id_col, cols):
             return m.where(F.col("dim") == name).select(F.col("member_id").alias(id_col), *cols)
@@ -101,15 +118,15 @@ class IngestStore:
         )
 
 
-def _merge_members(store: IngestStore, batch_members: DataFrame, batch_id: int) -> DataFrame:
-    """Stored members plus this batch's new ones, numbered after each dimension's maximum."""
-    stored = store.keyed_members()
+def new_members(stored: DataFrame, found: DataFrame, batch_id: int) -> DataFrame:
+    """The members of a batch that are not stored, numbered after each dimension's maximum."""
     same = (
         (F.col("b.dim") == F.col("s.dim"))
         & (F.col("b.key") == F.col("s.key"))
         & F.col("b.key2").eqNullSafe(F.col("s.key2"))
     )
-    new = batch_members.alias("b").join(stored.alias("s"), same, "left_anti")
+    new = found.select("dim", "key", "key2", "name", "parent", "perishable", "first_seen").alias("b")
+    new = new.join(stored.alias("s"), same, "left_anti")
     # A new member's parent is shown with the stored parent's display name.
     parents = stored.where(F.col("dim").isin("province", "category")).select(
         F.when(F.col("dim") == "province", "warehouse").otherwise("product").alias("dim"),
@@ -120,130 +137,103 @@ def _merge_members(store: IngestStore, batch_members: DataFrame, batch_id: int)
     new = new.withColumn("parent", F.coalesce("stored_parent", "parent"))
     numbered = dense_number(new, [F.col("first_seen"), F.col("name")], "rank", group="dim").df
     tops = stored.groupBy("dim").agg(F.max("member_id").alias("top"))
-    numbered = numbered.join(tops, "dim", "left").withColumn(
-        "member_id", (F.coalesce("top", F.lit(0)) + F.col("rank")).cast("int")
-    )
-    fresh = numbered.select(
-        "dim", "name", "parent", "perishable", "member_id",
+    return numbered.join(tops, "dim", "left").select(
+        "dim", "name", "parent", "perishable", (F.coalesce("top", F.lit(0)) + F.col("rank")).cast("int").alias("member_id"),
         F.lit(batch_id).cast("bigint").alias("first_batch"), "first_seen",
     )
-    return store.members.read().unionByName(fresh)
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, store: IngestStore) -> None:
-    """Process one batch of staged rows; a replay of the same batch is a no-op."""
-    spark = store.spark
-    if batch_id in store.done_batches():
-        return
-    model = build_model(batch)
-    local = model.members.select("dim", "key", "key2", "name", "parent", "perishable", "first_seen")
-
-    # 1. members first, so facts never point at an unknown key
-    if store.members.current_version() is None or model.members.limit(1).count() > 0:
-        merged = _merge_members(store, local, batch_id)
-        store.members.write(merged)
-    members = store.keyed_members().checkpoint(eager=True)
-    n_members = members.count()
-
-    def of(dim):
-        return members.where(F.col("dim") == dim)
-
-    wp, pcf = model.wh_prov_spellings, model.product_spellings
-    st = model.stats.where(F.col("g_st") == 0).select("st", "first_seen")
-    wh_lookup = (
-        wp.where(non_blank("wh")).select("wh").distinct()
-        .join(of("warehouse").select("key", F.col("member_id").alias("warehouse_id")), name_key("wh") == F.col("key"))
-        .select("wh", "warehouse_id")
-    )
-    pr_lookup = (
-        pcf.where(non_blank("prod")).select("prod").distinct()
-        .join(of("product").select("key", "member_id", "first_batch", "first_seen"), name_key("prod") == F.col("key"))
-        .groupBy("prod")
-        .agg(F.min_by("member_id", F.struct("first_batch", "first_seen")).alias("product_id"))
-    )
-    st_lookup = (
-        st.where(non_blank("st"))
-        .join(of("state").select("key", F.col("member_id").alias("state_id")), name_key("st") == F.col("key"))
-        .select("st", "state_id")
-    )
-    # 2. spelling combinations that contradict a stored member
-    wh_conflicts = (
-        wp.where(non_blank("wh") & non_blank("prov"))
+def judged_rows(rows: DataFrame, members: DataFrame, batch_id: int) -> DataFrame:
+    """Typed ``rows`` with member keys, ``reason`` (null: can load) and ``loads_at``.
+
+    ``loads_at`` is the file of this batch with which the row, its warehouse and its product are all there; -1 stands for earlier batches.
+    """
+
+    def file_of(order: str):
+        return F.when(F.col("first_batch") == batch_id, F.shiftright(order, LINE_BITS)).otherwise(F.lit(-1).cast("bigint"))
+
+    def of(dim: str) -> DataFrame:
+        return members.where(F.col("dim") == dim).withColumn("since", file_of("first_seen"))
+
+    def spelled(*names: str) -> DataFrame:
+        return rows.where(non_blank(names[0])).select(*names).distinct()
+
+    def lookup(column: str, dim: str, key: str, since: str) -> DataFrame:
+        """A product name may stand in several categories; its first member counts."""
+        found = spelled(column).join(of(dim), name_key(column) == F.col("key"))
+        first = F.min_by(F.struct("member_id", "since"), F.struct("first_batch", "first_seen"))
+        return found.groupBy(column).agg(first.alias("m")).select(column, F.col("m.member_id").alias(key), F.col("m.since").alias(since))
+
+    provinces = (
+        spelled("wh", "prov").where(non_blank("prov"))
         .join(of("warehouse").select("key", "parent"), name_key("wh") == F.col("key"))
         .where(name_key("prov") != name_key("parent"))
-        .select("wh", "prov", F.lit(True).alias("_wh_conflict"))
+        .select("wh", "prov", F.lit(True).alias("other_province"))
     )
-    pr_conflicts = (
-        pcf.where(non_blank("prod") & non_blank("cat"))
-        .join(of("product").select("key", "key2", "perishable"),
-              (name_key("prod") == F.col("key")) & (name_key("cat") == F.col("key2")))
+    flags = (
+        spelled("prod", "cat", "flag").where(non_blank("cat"))
+        .join(of("product").select("key", "key2", "perishable"), (name_key("prod") == F.col("key")) & (name_key("cat") == F.col("key2")))
         .where(F.col("flag") != F.col("perishable"))
-        .select("prod", "cat", "flag", F.lit(True).alias("_pr_conflict"))
-    )
-
-    def small(df: DataFrame) -> DataFrame:
-        # spelling tables hold a few spellings per member
-        return broadcast_if_small(df, n_members * 4)
-
-    staged = (
-        model.staged.join(small(wh_conflicts), ["wh", "prov"], "left")
-        .join(small(pr_conflicts), ["prod", "cat", "flag"], "left")
-        .withColumn("_conflict", F.coalesce("_wh_conflict", F.lit(False)) | F.coalesce("_pr_conflict", F.lit(False)))
+        .select("prod", "cat", "flag", F.lit(True).alias("other_flag"))
     )
-    typed = _classify_with_conflicts(
-        staged.drop("_wh_conflict", "_pr_conflict"), small(wh_lookup), small(pr_lookup), small(st_lookup)
+    tested = (
+        rows.join(provinces, ["wh", "prov"], "left")
+        .join(flags, ["prod", "cat", "flag"], "left")
+        .withColumn("conflict", F.coalesce("other_province", "other_flag", F.lit(False)))
+        .withColumn("named", non_blank("wh") & non_blank("prod"))
+        .withColumn("since", file_of("order_key"))
+        .withColumn("row", F.struct(*[c.split()[0] for c in MOVEMENT_STAGING_DDL.split(", ")]))
     )
-
-    # 3. facts: first valid row per id, only ids not stored yet
-    first = Window.partitionBy("movement_id").orderBy("order_key")
-    valid = typed.where(F.col("reason").isNull()).withColumn("_rank", F.row_number().over(first))
-    stored_ids = store.facts().select("movement_id")
-    outcome = (
-        typed.where(F.col("reason").isNull())
-        .join(valid.where(F.col("_rank") == 1).select("movement_id", "order_key", F.lit(True).alias("_first")),
-              ["movement_id", "order_key"], "left")
-        .join(stored_ids.withColumn("_stored", F.lit(True)), "movement_id", "left")
-        .withColumn("reason", F.when(F.col("_first").isNull() | F.col("_stored").isNotNull(), F.lit("duplicate")))
+    typed = classify_rows(
+        tested,
+        lookup("wh", "warehouse", "warehouse_id", "warehouse_since"),
+        lookup("prod", "product", "product_id", "product_since"),
+        lookup("st", "state", "state_id", "state_since"),
+        keep=["first_batch", "conflict", "named", "since", "row"],
     )
-    outcome = outcome.unionByName(typed.where(F.col("reason").isNotNull()), allowMissingColumns=True)
-    outcome = outcome.checkpoint(eager=True)
-    new_facts = outcome.where(F.col("reason").isNull()).select(*FACT_COLUMNS)
-    new_facts.write.mode("append").parquet(store.facts_path)
-
-    aside = outcome.where(F.col("reason").isNotNull()).select(
-        "source_file", "line_no", "raw_movement_id", "reason", F.lit(batch_id).cast("bigint").alias("batch_id")
-    ).join(store.quarantine().select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
-    aside.write.mode("append").parquet(store.quarantine_path)
-
-    # 4. category totals over all facts ingested so far
-    cats = of("product").select(F.col("member_id").alias("product_id"), F.col("parent").alias("category"))
-    added = (
-        new_facts.join(broadcast_if_small(cats), "product_id")
-        .groupBy("category")
-        .agg(F.count(F.lit(1)).alias("movements"), F.sum("quantity").alias("units"),
-             F.sum(total_cost()).alias("total_cost"))
+    reason = (
+        F.when(F.col("reason").isin("bad_id", "bad_date"), F.col("reason"))
+        .when(F.col("conflict"), F.lit("conflict"))
+        .when(F.col("reason").isin("no_warehouse", "no_product") & F.col("named"), F.lit("waiting"))
+        .when(F.col("reason").isNotNull(), F.col("reason"))
+        .when(F.col("expires_at") < F.col("moved_at"), F.lit("expiry_before_movement"))
     )
-    totals = store.totals.read().unionByName(added).groupBy("category").agg(
-        F.sum("movements").alias("movements"),
-        F.sum("units").cast("decimal(22,2)").alias("units"),
-        F.sum("total_cost").cast("decimal(24,2)").alias("total_cost"),
+    return (
+        typed.withColumn("reason", reason)
+        .withColumn("row", F.when(F.col("reason") == "waiting", F.col("row")))
+        .withColumn("loads_at", F.greatest("since", "warehouse_since", "product_since"))
+        .drop("conflict", "named", "since", "warehouse_since", "product_since", "state_since")
     )
-    store.totals.write(totals)
-    spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(store.log_path)
 
 
-def _classify_with_conflicts(staged: DataFrame, wh_lookup, pr_lookup, st_lookup) -> DataFrame:
-    """Fact tests plus conflict and expiry order, in the order they apply."""
-    typed = classify_rows(staged, wh_lookup, pr_lookup, st_lookup)
-    flags = staged.select("source_file", "line_no", "order_key", "_conflict")
-    typed = typed.join(flags, ["source_file", "line_no", "order_key"])
-    reason = (
-        F.when(F.col("reason").isin("bad_id", "bad_date", "no_warehouse", "no_product"), F.col("reason"))
-        .when(F.col("_conflict"), F.lit("conflict"))
-        .when(F.col("reason").isNotNull(), F.col("reason"))
-        .when(F.col("expires_at") < F.col("moved_at"), F.lit("expiry_before_movement"))
+def ingest_batch(batch: DataFrame, batch_id: int, store: IngestStore) -> None:
+    """Process one batch of staged rows; a replay of a finished batch changes nothing."""
+    if batch_id in store.parts("category_totals"):
+        return
+    staged = prepare_staging(batch)
+    found = build_members(spelling_statistics(staged))[0]
+    # Members first, so facts never point at an unknown key.
+    store.put("members", batch_id, new_members(store.keyed_members(batch_id), found, batch_id))
+    members = freeze(store.keyed_members(batch_id + 1))
+
+    rows = staged.withColumn("first_batch", F.lit(batch_id).cast("bigint")).unionByName(with_spellings(store.waiting(batch_id)))
+    judged = freeze(judged_rows(rows, members, batch_id))
+    valid = judged.where(F.col("reason").isNull())
+    first = F.min_by(F.struct(*FACT_COLUMNS[1:], "first_batch", "order_key"), F.struct("loads_at", "first_batch", "order_key"))
+    winners = valid.groupBy("movement_id").agg(first.alias("fact")).select("movement_id", "fact.*")
+    stored_ids = store.read("fact_movement", batch_id).select("movement_id")
+    facts = store.put("fact_movement", batch_id, winners.join(stored_ids, "movement_id", "left_anti"))
+
+    repeated = valid.join(facts.select("movement_id", "first_batch", "order_key"), ["movement_id", "first_batch", "order_key"], "left_anti")
+    aside = judged.where(F.col("reason") != "waiting").unionByName(repeated.withColumn("reason", F.lit("duplicate")))
+    store.put("set_aside", batch_id, aside)
+    store.put("waiting", batch_id, judged.where(F.col("reason") == "waiting").select("row.*", "first_batch", "order_key"))
+
+    categories = members.where(F.col("dim") == "product").select(F.col("member_id").alias("product_id"), F.col("parent").alias("category"))
+    totals = facts.join(broadcast_if_small(categories), "product_id").groupBy("category").agg(
+        F.count(F.lit(1)).alias("movements"), F.sum("quantity").alias("units"), summed_cost().alias("total_cost")
     )
-    return typed.withColumn("reason", reason).drop("_conflict")
+    store.put("category_totals", batch_id, totals)
 
 
 def run_ingest(
