@@ -19,7 +19,12 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 # Sketch entries, and how many must agree for two texts to meet.
 ENTRIES, ENTRIES_PER_BAND = 32, 2
-MORE_LEADERS = 8
+# Leaders that a bucket tries one after the other before its remaining texts are compared by their rarest shingles.
+LEADER_TURNS = 3
+# Shingles whose frequency orders them; a longer list only makes fewer pairs to compare.
+FREQUENT_SHINGLES = 200_000
+# Texts with a common rare shingle that meet under one join key, about.
+TEXTS_PER_KEY = 1000
 
 _random = np.random.default_rng(20)
 BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -145,34 +150,113 @@ def compared(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return stored(both.select("a", "b", similarity("text_a", "text_b").alias("similarity")))
 
 
-def similar_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different texts (digest, text) whose alignment reaches MIN_SIMILARITY.
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """The rarest shingles of each text (digest, text, root): (shingle, digest, root, size, place).
 
-    Texts that share a bucket are compared with one leader, not with each other, so a large group
-    of copies makes one comparison for each member; the order that picks leaders is the same for all bands, so the
-    members mostly meet the same leader again. A text that is unlike a leader may still be like others
-    in the bucket: it is compared with MORE_LEADERS further ones, drawn anew for every bucket.
+    All texts order their shingles alike: those outside the FREQUENT_SHINGLES most frequent by hash, then those by
+    frequency. Similar texts share one of the first shingles of each, whatever the order; ``place`` counts from 0.
     """
-    members = stored(bucket_rows(texts).distinct())
-
-    def drawn(*seed: Column) -> Column:
-        return F.min(F.struct(F.xxhash64("digest", *seed).alias("rank"), "digest"))["digest"]
 
-    leaders = members.groupBy("band", "bucket").agg(
-        F.count(F.lit(1)).alias("n"), drawn().alias("leader"), F.array(*[drawn(F.col("band"), F.lit(k)) for k in range(1, MORE_LEADERS + 1)]).alias("more")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingles(text.as_buffer()) for text in batch.column(0)]
+            values, n = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
+            yield pa.record_batch([values.view(np.int64), n.astype(np.int64)], ["shingle", "n"])
+
+    counts = texts.select(F.col("text").cast("binary")).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    top = counts.filter("n > 2").orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toPandas()
+    values = top["shingle"].to_numpy(np.int64).view(np.uint64)
+    by_value = np.argsort(values)
+    frequent = texts.sparkSession.sparkContext.broadcast((values[by_value], len(values) - by_value))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, ranks = frequent.value
+        for batch in batches:
+            chosen, sizes = [np.empty(0, np.uint64)], []
+            for text in batch.column(2):
+                found = np.sort(shingles(text.as_buffer()))
+                rank = np.zeros(len(found), np.int64)
+                if len(values):
+                    at = np.minimum(np.searchsorted(values, found), len(values) - 1)
+                    rank = np.where(values[at] == found, ranks[at], 0)
+                n = len(found) - int(np.ceil(MIN_SIMILARITY * len(found) - 1e-6)) + 1 if len(found) else 0
+                chosen.append(found[np.argsort(rank, kind="stable")[:n]])
+                sizes.append((len(found), n))
+            size, n = np.array(sizes, np.int64).reshape(-1, 2).T
+            row = pa.array(np.repeat(np.arange(len(n)), n))
+            place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            yield pa.record_batch(
+                [np.concatenate(chosen).view(np.int64), batch.column(0).take(row), batch.column(1).take(row), np.repeat(size, n), place],
+                ["shingle", "digest", "root", "size", "place"],
+            )
+
+    rows = texts.select("digest", "root", F.col("text").cast("binary"))
+    return rows.mapInArrow(choose, "shingle long, digest binary, root binary, size long, place long")
+
+
+def pairs_between(rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts with different roots that may be similar, from their ``rare_shingles``.
+
+    At its first common shingle, each text of a similar pair has enough shingles left for the overlap that the
+    similarity needs. Texts of the root that is most frequent at a shingle meet only those of others there.
+    Shingles of many texts are dealt over several keys.
+    """
+    roots = rows.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n"))
+    usual = roots.groupBy("shingle").agg(F.max(F.struct("n", "root"))["root"].alias("usual"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_roots"))
+    met = stored(
+        rows.join(usual.filter("n_roots > 1"), "shingle").select(
+            "shingle", "digest", "root", "size", "place", (F.col("root") == F.col("usual")).alias("is_usual"), F.ceil(F.col("n") / TEXTS_PER_KEY).alias("n_keys")
+        )
+    )
+    share = MIN_SIMILARITY / (1 + MIN_SIMILARITY)
+    shorter = met.filter(F.col("size") - F.col("place") >= 2 * share * F.col("size") - 1e-6).select(
+        "shingle", F.col("is_usual").alias("side"), F.pmod(F.xxhash64("digest"), "n_keys").alias("part"), *[F.col(c).alias(f"{c}_a") for c in ("digest", "root", "size", "place")]
     )
-    met = stored(members.join(leaders.filter("n > 1"), ["band", "bucket"]).select("digest", "leader", "more"))
-
-    def pairs_with(leader: Column, rows: DataFrame) -> DataFrame:
-        pairs = rows.select("digest", leader.alias("leader")).filter("digest != leader")
-        return pairs.select(F.least("digest", "leader").alias("a"), F.greatest("digest", "leader").alias("b")).distinct()
-
-    first = compared(texts, stored(pairs_with(F.col("leader"), met)))
-    unlike = first.filter(F.col("similarity") < MIN_SIMILARITY).select("a", "b")
-    a, b = F.least("digest", "leader"), F.greatest("digest", "leader")
-    again = met.withColumn("a", a).withColumn("b", b).join(unlike, ["a", "b"], "left_semi")
-    further = pairs_with(F.explode("more"), again).join(first.select("a", "b"), ["a", "b"], "left_anti")
-    return first.union(compared(texts, stored(further))).filter(F.col("similarity") >= MIN_SIMILARITY)
+    sides = F.when(F.col("is_usual"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    longer = met.withColumn("side", F.explode(sides)).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_keys") - 1)))
+    needed = share * (F.col("size_a") + F.col("size")) - 1e-6
+    may_be_similar = (
+        (F.col("root_a") != F.col("root"))
+        & (F.col("size_a") <= F.col("size"))
+        & (F.col("size_a") - F.col("place_a") >= needed)
+        & (F.col("size") - F.col("place") >= needed)
+    )
+    found = shorter.join(longer, ["shingle", "side", "part"]).filter(may_be_similar)
+    return found.select(F.least("digest_a", "digest").alias("a"), F.greatest("digest_a", "digest").alias("b")).distinct()
+
+
+def similar_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different texts (digest, text) whose alignment reaches MIN_SIMILARITY, enough to connect all such texts that share a bucket.
+
+    Texts that share a bucket are first compared with one leader, not with each other, so a large group
+    of copies makes one comparison for each member; the order that picks the first leaders is the same for all bands, so
+    the members mostly meet the same leader again. Where that leaves a bucket in several parts, other leaders
+    join most of them. In buckets that still have parts, any two texts may be alike: all that are not yet
+    connected are compared if their rarest shingles allow it.
+    """
+    members = bucket_rows(texts).distinct().withColumn("root", F.col("digest"))
+    tried = None
+    for turn in range(LEADER_TURNS + 1):
+        members = stored(members)
+        seed = [F.col("band"), F.lit(turn)] if turn else []
+        leader = F.min(F.struct(F.xxhash64("digest", *seed).alias("rank"), "digest", "root")).alias("leader")
+        parted = members.groupBy("band", "bucket").agg(F.min("root").alias("least"), F.max("root").alias("most"), leader).filter("least < most")
+        members = stored(members.join(parted.select("band", "bucket", "leader"), ["band", "bucket"]))
+        if turn < LEADER_TURNS:
+            other = F.col("leader.digest")
+            pairs = members.filter("root != leader.root").select(F.least("digest", other).alias("a"), F.greatest("digest", other).alias("b")).distinct()
+        else:
+            bodies = stored(texts.join(members.select("digest", "root").distinct(), "digest").dropDuplicates(["digest"]))
+            pairs = pairs_between(stored(rare_shingles(bodies)))
+        if tried is not None:
+            pairs = pairs.join(tried.select("a", "b"), ["a", "b"], "left_anti")
+        found = compared(texts, stored(pairs))
+        tried = found if tried is None else tried.union(found)
+        similar = tried.filter(F.col("similarity") >= MIN_SIMILARITY)
+        if turn < LEADER_TURNS:
+            linked = components(similar).toDF("digest", "linked")
+            members = members.select("band", "bucket", "digest").join(linked, "digest", "left").select("band", "bucket", "digest", F.coalesce("linked", "digest").alias("root"))
+    return similar
 
 
 def text_classes(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
