@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log, pi
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.storage import stored
+
 DEPTH = 5
-# Contexts of the model, and so the size of what is sent to the workers: 2 KB for each.
-MAX_CONTEXTS = 32_768
+# Bytes with their contexts whose probabilities every worker holds; those of others are joined.
+FREQUENT_GRAMS = 300_000
 # Ends every text; no UTF-8 text holds this byte.
 END = 0xFF
 PIECE = 1 << 21
@@ -74,136 +77,112 @@ def add_counts(keys: np.ndarray, totals: np.ndarray, more: np.ndarray, counts: n
     return every[cuts], np.add.reduceat(each, cuts) if len(cuts) else each
 
 
-def log_gamma(x: np.ndarray) -> np.ndarray:
+def log_gamma(x: Column) -> Column:
     """Logarithm of the gamma function for x >= 0.5, by Stirling's series after a shift."""
     shifted = x + 6
     product = x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5)
-    series = 1 / (12 * shifted) - 1 / (360 * shifted**3) + 1 / (1260 * shifted**5)
-    return (shifted - 0.5) * np.log(shifted) - shifted + 0.5 * np.log(2 * np.pi) + series - np.log(product)
+    series = 1 / (12 * shifted) - 1 / (360 * shifted * shifted * shifted) + 1 / (1260 * shifted * shifted * shifted * shifted * shifted)
+    return (shifted - 0.5) * F.log(shifted) - shifted + 0.5 * log(2 * pi) + series - F.log(product)
 
 
-def block_probability(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+def block_probability(zeros: Column, ones: Column) -> Column:
     """Log probability that the Krichevsky-Trofimov estimator gives to a sequence with these counts."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - log(pi)
 
 
-class ContextTree:
-    """Probabilities of the next byte after each kept context.
+def choices(grams: DataFrame) -> DataFrame:
+    """The eight binary choices that make up the last byte of each gram: (gram, n, node, one).
 
-    A byte is eight binary choices. For each choice, every context holds zeros and ones
-    seen so far; contexts of all depths are mixed by how well each explained the training text against its
-    longer contexts. Contexts that were not kept share one pool below the context they extend.
+    ``node`` is the context, and lowest the bits of the byte already chosen behind a leading 1.
+    """
+    byte = F.col("gram").bitwiseAND(255)
+    context = F.col("gram") - byte
+    each = [
+        F.struct((context + (1 << k) + F.shiftright(byte, 8 - k)).alias("node"), (F.shiftright(byte, 7 - k).bitwiseAND(1) == 1).alias("one"))
+        for k in range(8)
+    ]
+    return grams.select("gram", "n", F.explode(F.array(*each)).alias("c")).select("gram", "n", "c.*")
+
+
+def gram_probabilities(training: DataFrame, others: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """Log10 probability of each byte after its context, for all that occur in any text: (gram, n, log_probability).
+
+    Only ``training`` counts in ``n`` and in the model. A byte is eight binary choices. For each, every
+    context of up to ``depth`` bytes holds the zeros and ones seen so far; all depths are mixed by how well
+    each explained the training text against its longer contexts. A choice never seen in a context
+    is left to the shorter ones. All contexts take part, as rows of one table for each depth.
     """
+    unseen = gram_counts(others, depth).withColumn("n", F.lit(0).cast("long"))
+    grams = stored(gram_counts(training, depth).union(unseen).groupBy("gram").agg(F.sum("n").alias("n")))
+    ones = F.when(F.col("one"), F.col("n")).otherwise(0)
+    level = choices(grams).groupBy("node").agg(F.sum(F.col("n") - ones).alias("zeros"), F.sum(ones).alias("ones"))
+    own = block_probability(F.col("zeros"), F.col("ones"))
+    levels = [stored(level.withColumn("own", own).withColumn("weighted", F.col("own")))]
+    # From the deepest contexts up: what a context explains alone, and what its extensions explain together.
+    high, low = F.greatest("own", "below"), F.least("own", "below")
+    for d in range(depth - 1, -1, -1):
+        shorter = F.col("node").bitwiseAND((1 << 8 * (d + 1)) - 1).alias("node")
+        level = levels[-1].groupBy(shorter).agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("below"))
+        mixed = high + F.log1p(F.exp(low - high)) - log(2)
+        levels.append(stored(level.withColumn("own", own).withColumn("weighted", mixed).drop("below")))
+    # From the empty context down: what is settled so far, and the share still open.
+    seen = F.col("zeros") + F.col("ones")
+    estimate = (F.col("ones") + 0.5) / (seen + 1)
+    above = None
+    for d, level in enumerate(reversed(levels)):
+        if above is None:
+            level = level.withColumns({"settled": F.lit(0.0), "open": F.lit(1.0), "chance": F.lit(0.5)})
+        else:
+            shorter = F.col("node").bitwiseAND((1 << 8 * d) - 1)
+            level = level.withColumn("shorter", shorter).join(above.withColumnRenamed("node", "shorter"), "shorter")
+        stop = F.lit(1.0) if d == depth else F.exp(F.least(F.col("own") - log(2) - F.col("weighted"), F.lit(0.0)))
+        settled = F.col("settled") + F.col("open") * stop * estimate
+        still_open = F.col("open") * (1 - stop)
+        above = level.select(
+            "node",
+            F.when(seen > 0, settled).otherwise(F.col("settled")).alias("settled"),
+            F.when(seen > 0, still_open).otherwise(F.col("open")).alias("open"),
+            F.when(seen > 0, settled + still_open * estimate).otherwise(F.col("chance")).alias("chance"),
+        )
+    chance = F.least(F.greatest("chance", F.lit(1e-12)), F.lit(1 - 1e-12))
+    each = choices(grams).join(above, "node").select("gram", "n", F.log10(F.when(F.col("one"), chance).otherwise(1 - chance)).alias("log"))
+    return stored(each.groupBy("gram").agg(F.first("n").alias("n"), F.sum("log").alias("log_probability")))
+
 
-    def __init__(self, depth: int, children: np.ndarray, log_probability: np.ndarray):
-        self.depth, self.children, self.log_probability = depth, children, log_probability
+class FrequentGrams:
+    """Probabilities of the most frequent bytes with their contexts."""
+
+    def __init__(self, grams: np.ndarray, log_probability: np.ndarray, depth: int):
+        order = np.argsort(grams)
+        self.grams, self.log_probability, self.depth = grams[order], log_probability[order], depth
 
     @classmethod
-    def fitted(cls, contexts: list[tuple[int, int]], counts: np.ndarray, depth: int) -> ContextTree:
-        """``contexts``: (depth, bytes) from the empty one to the deepest; ``counts``: a row of 256 for each, after row 0."""
-        n = len(contexts) + 1
-        children = np.zeros((n, 256), np.int32)
-        number = {c: i for i, c in enumerate(contexts, 1)}
-        parent, level = np.zeros(n, np.int64), np.zeros(n, np.int64)
-        for (d, context), i in number.items():
-            level[i] = d
-            if d:
-                parent[i] = number[(d - 1, context & ((1 << 8 * (d - 1)) - 1))]
-                children[parent[i], context >> 8 * (d - 1)] = i
-        pooled = counts.copy()
-        np.subtract.at(pooled, parent[level > 0], counts[level > 0])
-        result = np.zeros((n, 256), np.float32)
-        for bit in range(8):
-            # Choices are independent of each other; a few at a time keep memory small.
-            width = 256 >> min(bit, 3)
-            for first in range(0, 256, width):
-                some = slice(first, first + width)
-                cls._mix_bit(result[:, some], counts[:, some], pooled[:, some], parent, level, 1 << max(bit - 3, 0))
-        return cls(depth, children, result / np.float32(np.log(10)))
-
-    @staticmethod
-    def _mix_bit(result, counts, pooled, parent, level, n_choices) -> None:
-        """Add to ``result`` the log probabilities of ``n_choices`` binary choices that share its columns."""
-
-        def split(c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            halves = c.reshape(len(c), n_choices, 2, -1).sum(axis=3, dtype=np.float64)
-            return halves[:, :, 0], halves[:, :, 1]
-
-        zeros, ones = split(counts)
-        rest_zeros, rest_ones = split(pooled)
-        own = block_probability(zeros, ones)
-        # From the deepest contexts up: what a context's extensions explain together.
-        below = block_probability(rest_zeros, rest_ones)
-        weighted = own.copy()
-        deepest = level.max()
-        for d in range(deepest, -1, -1):
-            at = np.flatnonzero(level == d)
-            at = at[at > 0]
-            if d < deepest:
-                weighted[at] = np.logaddexp(own[at], below[at]) - np.log(2)
-            if d:
-                np.add.at(below, parent[at], weighted[at])
-        stop = np.exp(np.minimum(own - np.log(2) - weighted, 0))
-        stop[level == deepest] = 1
-        estimate = (ones + 0.5) / (zeros + ones + 1)
-        rest = np.where(rest_zeros + rest_ones > 0, (rest_ones + 0.5) / (rest_zeros + rest_ones + 1), estimate)
-        # From the empty context down: what is settled so far, and the share still open.
-        settled, still_open = np.zeros_like(own), np.ones_like(own)
-        for d in range(deepest + 1):
-            at = np.flatnonzero(level == d)
-            at = at[at > 0]
-            if d:
-                settled[at], still_open[at] = settled[parent[at]], still_open[parent[at]]
-            settled[at] += still_open[at] * stop[at] * estimate[at]
-            still_open[at] *= 1 - stop[at]
-        one = np.clip(settled + still_open * rest, 1e-12, 1 - 1e-12)
-        choice = np.stack([np.log1p(-one), np.log(one)], axis=2)
-        result += np.repeat(choice.reshape(len(result), -1), result.shape[1] // (2 * n_choices), axis=1).astype(np.float32)
-
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """Log10 probability of each text with its end."""
+    def of(cls, probabilities: DataFrame, n: int, depth: int = DEPTH) -> FrequentGrams:
+        top = probabilities.orderBy(F.desc("n"), "gram").limit(n).select("gram", "log_probability").toArrow()
+        return cls(top["gram"].to_numpy().astype(np.uint64), top["log_probability"].to_numpy(), depth)
+
+    def score(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """For each text with its end: the sum over frequent grams, and the list of all others (gram, times)."""
         stream, starts = byte_stream(texts, self.depth)
         totals = np.zeros(len(texts))
+        rest_of, rest = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         for first in range(self.depth, len(stream), PIECE):
             last = min(first + PIECE, len(stream))
-            node = np.ones(last - first, np.int32)
-            best = node.copy()
-            for back in range(1, self.depth + 1):
-                node = self.children[node, stream[first - back : last - back]]
-                np.maximum(best, node, out=best)
-            each = self.log_probability[best, stream[first:last]].astype(np.float64)
-            each[is_padding(starts, first, last, self.depth)] = 0
-            text = np.searchsorted(starts, first, side="right") - 1
-            end = np.searchsorted(starts, last)
-            cuts = np.maximum(starts[text:end] - first, 0)
-            totals[text:end] += np.add.reduceat(each, cuts)
-        return totals
-
-
-def context_tree(docs: DataFrame, depth: int = DEPTH, max_contexts: int = MAX_CONTEXTS) -> ContextTree:
-    """Fit a context tree on every text of ``docs``.
-
-    All contexts of up to ``depth`` bytes are counted. The ``max_contexts`` most
-    frequent ones become the model; the others stay in it through the pools of the contexts they
-    extend. Only the model's own counts reach the driver, at most 256 for each context.
-    """
-    grams = gram_counts(docs, depth).withColumn("byte", F.col("gram").bitwiseAND(255))
-    by_depth = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(d).alias("depth"), F.shiftright("gram", 8).bitwiseAND((1 << 8 * d) - 1).alias("context"))
-                for d in range(depth + 1)
-            ]
-        )
-    )
-    spread = grams.select(by_depth.alias("c"), "byte", "n").select("c.*", "byte", "n")
-    top = spread.groupBy("depth", "context").agg(F.sum("n").alias("seen")).orderBy(F.desc("seen"), "depth", "context")
-    kept = top.limit(max_contexts).select("depth", "context").toPandas().sort_values(["depth", "context"])
-    contexts = list(kept.itertuples(index=False, name=None)) or [(0, 0)]
-    counts = np.zeros((len(contexts) + 1, 256), np.int64)
-    if len(kept):
-        kept["number"] = np.arange(1, len(kept) + 1)
-        numbers = docs.sparkSession.createDataFrame(kept)
-        rows = spread.join(F.broadcast(numbers), ["depth", "context"]).groupBy("number", "byte").agg(F.sum("n").alias("n")).toPandas()
-        counts[rows["number"], rows["byte"]] = rows["n"]
-    return ContextTree.fitted(contexts, counts, depth)
+            found = codes(stream, starts, first, last, self.depth)
+            places = np.flatnonzero(~is_padding(starts, first, last, self.depth)) + first
+            text = np.searchsorted(starts, places, side="right") - 1
+            known = np.zeros(len(found), bool)
+            if len(self.grams):
+                at = np.minimum(np.searchsorted(self.grams, found), len(self.grams) - 1)
+                known = self.grams[at] == found
+                totals += np.bincount(text[known], self.log_probability[at[known]], len(texts))
+            rest_of.append(text[~known])
+            rest.append(found[~known])
+        of, grams = np.concatenate(rest_of), np.concatenate(rest)
+        order = np.lexsort([grams, of])
+        of, grams = of[order], grams[order]
+        new = np.flatnonzero(np.r_[True, (of[1:] != of[:-1]) | (grams[1:] != grams[:-1])]) if len(of) else np.empty(0, np.int64)
+        times = np.diff(np.r_[new, len(of)])
+        ends = np.searchsorted(of[new], np.arange(len(texts) + 1)).astype(np.int32)
+        pairs = pa.StructArray.from_arrays([pa.array(grams[new].astype(np.int64)), pa.array(times.astype(np.int64))], ["gram", "times"])
+        return totals, pa.ListArray.from_arrays(pa.array(ends), pairs)
