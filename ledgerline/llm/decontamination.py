@@ -49,9 +49,8 @@ def contamination(docs: DataFrame, items: DataFrame, columns: list[str], width:
 
     Returns ``columns`` of the documents with ``n_words``, ``hit_words`` (sorted positions from 0 of the words
     inside any occurrence) and ``items`` (sorted ids as strings). Null and empty texts have no words and no
-    hits. Items without words or without an id are never found. Repeated documents are each marked.
+    hits. Items without words are never found; items without an id mark words but are not listed. Repeated documents are each marked.
     """
-    items = items.filter(F.col("item_id").isNotNull())
     names: list[str] = []
     for stem in ("_row", "_words", "_spots", "_spot", "_item", "_key", "_window"):
         names.append(free_name(docs, stem, names))
