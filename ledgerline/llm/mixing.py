@@ -95,7 +95,8 @@ def mix_sources(
     The budget is ``budget_share`` times all tokens. Blocks of ``block_tokens``
     are apportioned to the sources, shard by shard. The documents of a source
     stand in a seeded order (a hash of ``order_by``), cut into blocks; the quotas
-    take the blocks in turn and start again at the end, at most ``cap`` times.
+    take the blocks in turn and start again at the end, at most ``cap`` times. A source that gets no
+    block gives its target to one shard.
 
     Adds ``source_size``, ``target``, ``taken`` (tokens, repeats counted) and ``pieces``, an
     array of (shard, repeat, first_token, tokens); columns of these names are
@@ -119,11 +120,15 @@ def mix_sources(
     targets = capped_targets(sizes, weights, budget, cap)
     quotas = shard_quotas(targets, round(sum(targets.values()) / block_tokens), n_shards)
     plan = []
-    for s in sources:
+    for i, s in enumerate(sources):
         taken, bounds = 0, [0]
         for quota in quotas:
             taken += quota[s] * block_tokens
             bounds.append(min(taken, int(cap * sizes[s])))
+        if not taken and targets[s] > 0:
+            # Too small for a block: one shard takes the whole target.
+            part = min(math.ceil(targets[s]), int(cap * sizes[s]))
+            bounds = [part if k > i % n_shards else 0 for k in range(n_shards + 1)]
         plan.append((s, sizes[s], targets[s], bounds))
     schema = f"`{key}` string, source_size long, target double, `{end}` array<long>"
     plans = rows.sparkSession.createDataFrame(plan, schema)
