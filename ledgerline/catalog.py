@@ -22,14 +22,20 @@ from ledgerline.plans import reports as R
 from ledgerline.plans import staging as S
 from ledgerline.operators.dedup import first_per_key
 from ledgerline.operators.dedup import insert_if_absent as _insert_if_absent
+from ledgerline.operators.lineage import freeze
+from ledgerline.plans import analysis
 from ledgerline.plans import geography as G
 from ledgerline.plans import loads as L
 from ledgerline.plans import summary
 from ledgerline.plans.corrections import apply_corrections
 from ledgerline.plans.inventory import InventoryModel, build_model, resolve_names
+from ledgerline.plans.nearest import nearest_places
+from ledgerline.plans.twins import merge_twins
+from ledgerline.plans.warehouse import named_movements, store_model
+from ledgerline.plans.withdrawal import withdraw
 from ledgerline.schemas import DEPARTMENT_DDL, FACT_COLUMNS, MONTHLY_SUMMARY_DDL, MUNICIPALITY_DDL
 from ledgerline.session import configure, work_path
-from ledgerline.sources.store import VersionedTable, files_state, rebuild
+from ledgerline.sources.store import TableSet, VersionedTable, files_state, rebuild
 from ledgerline.sources.tables import read_table, table_path
 from ledgerline.sources.views import publish_view
 from ledgerline.plans.routines import register_routines
@@ -472,6 +478,10 @@ def geography_load(spark: SparkSession, root: str) -> DataFrame:
     return tables["municipalities"].read()
 
 
+def nearest_municipality(spark: SparkSession, root: str) -> DataFrame:
+    return nearest_places(geo_municipalities(spark, root))
+
+
 def table_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Write departments from odd lines, then rebuild the table from all rows."""
     rows = geo_rows(spark, root)
@@ -502,3 +512,62 @@ def sql_routines(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql(
         "SELECT * FROM category_period(DATE'2024-01-01', DATE'2024-12-31') ORDER BY total_cost DESC, category"
     )
+
+
+# -- analyses ------------------------------------------------------------------------
+
+def movement_cube(spark: SparkSession, root: str) -> DataFrame:
+    facts, model = _facts(spark, root)
+    return analysis.movement_cube(facts, model)
+
+
+def product_abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    facts, model = _facts(spark, root)
+    return analysis.product_classes(facts, model)
+
+
+def ignored_resends(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.ignored_resends(inventory_model(spark, root))
+
+
+def monthly_summary_audit(spark: SparkSession, root: str) -> DataFrame:
+    facts, _ = _facts(spark, root)
+    return summary.audit(facts, read_table(spark, root, "stored_months"))
+
+
+# -- upkeep of a stored warehouse ------------------------------------------------------
+
+def _built(spark: SparkSession, root: str) -> TableSet:
+    """The warehouse of a folder's staged movements, written anew."""
+    store = TableSet(spark, work_path(spark, "warehouse"))
+    store_model(store, inventory_model(spark, root, strict="all"))
+    return store
+
+
+def withdraw_files(
+    spark: SparkSession, root: str, start: dt.datetime = dt.datetime(2024, 3, 1), end: dt.datetime = dt.datetime(2024, 4, 1)
+) -> DataFrame:
+    """Movements of the warehouse after withdrawing the files received from ``start`` until before ``end``."""
+    store = _built(spark, root)
+    rows = movement_rows(spark, root)
+    received = F.col("received_at")
+    withdraw(store, rows, rows.where((received >= as_timestamp(start)) & (received < as_timestamp(end))))
+    return named_movements(store)
+
+
+def merge_twin_members(spark: SparkSession, root: str) -> DataFrame:
+    """Movements of the warehouse after merging members that differ only in outer white space."""
+    store = _built(spark, root)
+    merge_twins(store)
+    return named_movements(store)
+
+
+def restate_after_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly summary after all corrections; writes it with the new fact and the refused corrections."""
+    facts, model = _facts(spark, root)
+    store = TableSet(spark, work_path(spark, "corrected"))
+    updated, refused = apply_corrections(facts, read_table(spark, root, "movement_corrections"), model.states)
+    updated = freeze(updated)
+    months = summary.restate(updated, read_table(spark, root, "stored_months"))
+    store.write({"fact_movement": updated, "refused_corrections": refused, "monthly_summary": months})
+    return store.read("monthly_summary")

@@ -28,10 +28,10 @@ def total_cost(quantity: Column | str = "quantity", cost: Column | str = "storag
     return F.round(exact, 2).cast("decimal(14,2)")
 
 
-def summed_cost() -> Column:
+def summed_cost(kind: str = "decimal(24,2)") -> Column:
     """Sum of quantity x cost over rows; each product keeps its full width, so a large one stops no report."""
     zero = F.lit(0).cast("decimal(12,2)")
-    return F.sum(F.round(F.coalesce("quantity", zero) * F.coalesce("storage_cost", zero), 2)).cast("decimal(24,2)")
+    return F.sum(F.round(F.coalesce("quantity", zero) * F.coalesce("storage_cost", zero), 2)).cast(kind)
 
 
 def _second_of_month(t: Column) -> Column:

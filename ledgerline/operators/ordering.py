@@ -9,8 +9,9 @@ sort-based aggregate over a struct.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import broadcast_if_small
@@ -72,6 +73,30 @@ def dense_number(
     return Numbered(numbered.withColumn(name, value).drop("_mono", "_part", "_grp", "_offset"), counts)
 
 
+def running_total(df: DataFrame, order: list[Column], value: str, total: str, rank: str) -> tuple[DataFrame, Decimal]:
+    """Rows ranked 1, 2, ... by ``order`` with the exact running total of a decimal column, and its overall sum.
+
+    Rows are range-sorted over partitions and frozen there. Each partition counts and sums alone; the driver gets one
+    count and one sum per partition, from which follow the rank and total that each begins with.
+    """
+    spark = df.sparkSession
+    ordered = freeze(df.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    wide = F.col(value).cast("decimal(34,2)")
+    parts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), F.sum(wide).alias("s")).collect()
+    rows, seen, summed = [], 0, Decimal(0)
+    for part in sorted(parts, key=lambda r: r["_part"]):
+        rows.append((part["_part"], seen, summed))
+        seen, summed = seen + part["n"], summed + part["s"]
+    begins = spark.createDataFrame(rows, "_part int, _rank long, _total decimal(34,2)")
+    within = Window.partitionBy("_part").orderBy("_place")
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ordered.join(F.broadcast(begins), "_part").withColumns({
+        rank: F.col("_rank") + F.row_number().over(within),
+        total: (F.col("_total") + F.sum(wide).over(so_far)).cast("decimal(38,2)"),
+    })
+    return ranked.drop("_part", "_place", "_rank", "_total"), summed
+
+
 def with_source_order(
     rows: DataFrame,
     file_col: str = "source_file",

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import name_key, non_blank
 from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.operators.lineage import freeze
 
 # The fold runs in Python workers; ship it by value so executors need not
 # have this package installed.
@@ -101,7 +102,7 @@ def fold_corrections(facts: DataFrame, corrections: DataFrame, states: DataFrame
 
 def apply_corrections(facts: DataFrame, corrections: DataFrame, states: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(new fact version, refused corrections)."""
-    folded = fold_corrections(facts, corrections, states)
+    folded = freeze(fold_corrections(facts, corrections, states))  # both results use it; it has a row per corrected movement
     final = folded.where(F.col("kind") == "final").select(
         "movement_id",
         F.col("state_id").alias("_state_id"),

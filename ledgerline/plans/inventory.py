@@ -232,8 +232,27 @@ class InventoryModel:
         )
 
 
-def build_members(stats: DataFrame):
-    """All five dimensions from the spelling statistics, numbered in one pass."""
+def with_stored_keys(members: DataFrame, keys: DataFrame) -> DataFrame:
+    """Members with their stored key as ``member_id``; those without one are numbered from the largest key on."""
+    same = (F.col("m.dim") == F.col("k.dim")) & (F.col("m.key") == F.col("k.key")) & F.col("m.key2").eqNullSafe(F.col("k.key2"))
+    found = freeze(members.alias("m").join(keys.alias("k"), same, "left").select("m.*", "k.member_id"))
+    new = found.where(F.col("member_id").isNull()).drop("member_id")
+    if new.isEmpty():
+        return found
+    numbered = dense_number(new, [F.col("first_seen"), F.col("name")], "member_id", group="dim").df
+    last = keys.groupBy("dim").agg(F.max("member_id").alias("_last"))  # one row per dimension
+    numbered = numbered.join(F.broadcast(last), "dim", "left").withColumn(
+        "member_id", (F.col("member_id") + F.coalesce("_last", F.lit(0))).cast("int")
+    )
+    return found.where(F.col("member_id").isNotNull()).unionByName(numbered.drop("_last"))
+
+
+def build_members(stats: DataFrame, keys: DataFrame | None = None):
+    """All five dimensions from the spelling statistics, numbered in one pass.
+
+    With ``keys`` (dim, key, key2, member_id) of a stored warehouse, members keep those keys, and new ones continue
+    after the largest.
+    """
     wp = stats.where(F.col("g_wh") == 0).select("wh", "prov", "first_seen")
     pcf = stats.where(F.col("g_prod") == 0).select("prod", "cat", "flag", "first_seen")
     st = stats.where(F.col("g_st") == 0).select("st", "first_seen")
@@ -278,6 +297,10 @@ def build_members(stats: DataFrame):
     )
 
     union = provinces.unionByName(categories).unionByName(states).unionByName(warehouses).unionByName(products)
+    if keys is not None:
+        members = freeze(with_stored_keys(union, keys))
+        counts = {r["dim"]: r["count"] for r in members.groupBy("dim").count().collect()}
+        return members, counts, wp, pcf, st
     numbered = dense_number(union, [F.col("first_seen"), F.col("name")], "member_id", group="dim")
     members = numbered.df.withColumn("member_id", F.col("member_id").cast("int"))
     return members, numbered.counts, wp, pcf, st
@@ -314,15 +337,16 @@ def build_spellings(members: DataFrame, wp: DataFrame, pcf: DataFrame, st: DataF
     return spellings, counts
 
 
-def build_model(rows: DataFrame, strict: bool = False) -> InventoryModel:
+def build_model(rows: DataFrame, strict: bool = False, keys: DataFrame | None = None) -> InventoryModel:
     """Derive dimensions and classified rows from staged movement rows.
 
+    ``keys``: member keys to keep, see ``build_members``.
     With ``strict`` a dimension conflict raises before anything is returned,
     which is how a build refuses to write partial tables.
     """
     staged = prepare_staging(rows)
     stats = spelling_statistics(staged)
-    members, member_counts, wp, pcf, st = build_members(stats)
+    members, member_counts, wp, pcf, st = build_members(stats, keys)
     if strict:
         bad = members.where(F.col("variants") > 1).select("dim", "name", "parent", "variants").limit(5).collect()
         if bad:

@@ -41,7 +41,7 @@ wh_m AS (
 ),
 pr_m AS (
     SELECT lower(strip_accents(s.prod)) AS k, c.k AS ck, arg_min(s.prod, s.ord) AS name,
-        min(s.ord) AS fs, arg_min(c.name, s.ord) AS category, bool_or(s.flag) AS perishable,
+        min(s.ord) AS fs, arg_min(c.name, s.ord) AS category, arg_min(s.flag, s.ord) AS perishable,
         count(DISTINCT s.flag) AS variants
     FROM staged s JOIN cat_m c ON lower(strip_accents(s.cat)) = c.k
     WHERE s.prod <> '' GROUP BY 1, 2
@@ -404,3 +404,73 @@ whole AS (""" + _MONTHLY.format(
 ) + """)
 SELECT month, total_mov, total_cost FROM stored_months WHERE month NOT IN (SELECT month FROM touched)
 UNION ALL SELECT * FROM whole"""
+
+# -- analyses and upkeep -----------------------------------------------------------
+
+MOVEMENT_CUBE_SQL = INVENTORY_CTES + """
+, monthly AS (SELECT *, CAST(date_trunc('month', moved_at) AS DATE) AS month FROM movements)
+SELECT concat_ws(',', CASE WHEN grouping(province) = 0 THEN 'province' END, CASE WHEN grouping(category) = 0 THEN 'category' END,
+        CASE WHEN grouping(state) = 0 THEN 'state' END, CASE WHEN grouping(month) = 0 THEN 'month' END) AS grouped_by,
+    province, category, state, month, count(*) AS movements, sum(quantity) AS units, sum(total_cost) AS total_cost
+FROM monthly GROUP BY CUBE (province, category, state, month)"""
+
+PRODUCT_CLASSES_SQL = INVENTORY_CTES + """
+, costs AS (SELECT product, category, sum(total_cost) AS total_cost FROM movements GROUP BY ALL),
+ranked AS (
+    SELECT *, row_number() OVER w AS cost_rank, sum(total_cost) OVER (w ROWS UNBOUNDED PRECEDING) AS running_cost,
+        sum(total_cost) OVER () AS whole
+    FROM costs WHERE total_cost > 0 WINDOW w AS (ORDER BY total_cost DESC, product, category)
+)
+SELECT product, category, total_cost, cost_rank, running_cost,
+    CASE WHEN (running_cost - total_cost) * 100 < whole * 80 THEN 'A'
+         WHEN (running_cost - total_cost) * 100 < whole * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked
+UNION ALL SELECT product, category, total_cost, NULL, NULL, 'C' FROM costs WHERE total_cost <= 0"""
+
+IGNORED_RESENDS_SQL = INVENTORY_CTES + """
+SELECT * FROM (
+    SELECT d.source_file, d.line_no, d.movement_id, k.source_file AS kept_file, k.line_no AS kept_line, concat_ws(',',
+        CASE WHEN d.moved_at IS DISTINCT FROM k.moved_at THEN 'moved_at' END,
+        CASE WHEN d.warehouse_id IS DISTINCT FROM k.warehouse_id THEN 'warehouse' END,
+        CASE WHEN d.product_id IS DISTINCT FROM k.product_id THEN 'product' END,
+        CASE WHEN d.state_id IS DISTINCT FROM k.state_id THEN 'state' END,
+        CASE WHEN d.quantity IS DISTINCT FROM k.quantity THEN 'quantity' END,
+        CASE WHEN d.storage_cost IS DISTINCT FROM k.storage_cost THEN 'storage_cost' END,
+        CASE WHEN d.expires_at IS DISTINCT FROM k.expires_at THEN 'expires_at' END) AS changed
+    FROM classified d JOIN classified k USING (movement_id)
+    WHERE d.reason = 'duplicate' AND k.reason IS NULL
+) WHERE changed <> ''"""
+
+SUMMARY_AUDIT_SQL = INVENTORY_CTES + """
+, actual AS (
+    SELECT CAST(date_trunc('month', moved_at) AS DATE) AS month, count(*) AS n, sum(total_cost) AS cost FROM movements GROUP BY 1
+)
+SELECT month, s.total_mov AS stored_mov, s.total_cost AS stored_cost, coalesce(a.n, 0) AS actual_mov, coalesce(a.cost, 0) AS actual_cost,
+    CASE WHEN s.month IS NULL THEN 'missing' WHEN a.month IS NULL THEN 'no_facts'
+         WHEN s.total_mov = a.n AND s.total_cost = a.cost THEN 'equal' ELSE 'differs' END AS status
+FROM stored_months s FULL JOIN actual a USING (month)"""
+
+REMAINING_MOVEMENTS_SQL = MOVEMENT_REPORT_SQL.replace(
+    "FROM movement_rows m", "FROM movement_rows m WHERE received_at < '2024-03-01' OR received_at >= '2024-04-01'"
+)
+
+MERGED_MEMBERS_SQL = INVENTORY_CTES + """
+, bare AS (
+    SELECT 'p' AS dim, province_id AS id, name, '' AS parent, lower(strip_accents(trim(name, chr(9) || chr(10) || chr(13) || ' '))) AS t FROM dim_province
+    UNION ALL SELECT 'c', category_id, name, '', lower(strip_accents(trim(name, chr(9) || chr(10) || chr(13) || ' '))) FROM dim_category
+    UNION ALL SELECT 's', state_id, name, '', lower(strip_accents(trim(name, chr(9) || chr(10) || chr(13) || ' '))) FROM dim_state
+),
+kept AS (SELECT dim, id, name, first_value(name) OVER (PARTITION BY dim, t ORDER BY length(name), id) AS kept FROM bare),
+wh AS (
+    SELECT w.warehouse_id, p.kept AS province, first_value(w.name) OVER (
+        PARTITION BY p.kept, lower(strip_accents(trim(w.name, chr(9) || chr(10) || chr(13) || ' '))) ORDER BY length(w.name), w.warehouse_id) AS warehouse
+    FROM dim_warehouse w JOIN kept p ON p.dim = 'p' AND p.name = w.province
+),
+pr AS (
+    SELECT d.product_id, c.kept AS category, d.perishable, first_value(d.name) OVER (
+        PARTITION BY c.kept, d.perishable, lower(strip_accents(trim(d.name, chr(9) || chr(10) || chr(13) || ' '))) ORDER BY length(d.name), d.product_id) AS product
+    FROM dim_product d JOIN kept c ON c.dim = 'c' AND c.name = d.category
+)
+SELECT f.movement_id, f.moved_at, wh.warehouse, wh.province, pr.product, pr.category, pr.perishable, s.kept AS state,
+    f.quantity, f.storage_cost, f.expires_at
+FROM fact_movement f JOIN wh USING (warehouse_id) JOIN pr USING (product_id) LEFT JOIN kept s ON s.dim = 's' AND s.id = f.state_id"""

@@ -121,3 +121,45 @@ def rebuild(spark: SparkSession, df: DataFrame, path: str, schema: StructType |
     table = VersionedTable(spark, path, schema)
     table.write(df)
     return table.read()
+
+
+class TableSet:
+    """Tables that change together: each version is one folder with all of them, current once its marker is written."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{VERSION_PREFIX}{version:06d}"
+
+    def current_version(self) -> int | None:
+        """The last complete version, or None before the first."""
+        fs, root = _fs(self.spark, self.path)
+        if not fs.exists(root):
+            return None
+        names = [s.getPath().getName() for s in fs.listStatus(root)]
+        found = [int(n[1:]) for n in names if n.startswith(VERSION_PREFIX) and n[1:].isdigit()]
+        return max((v for v in found if _exists(self.spark, f"{self._folder(v)}/{COMMIT_MARKER}")), default=None)
+
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        version = self.current_version() if version is None else version
+        if version is None:
+            raise FileNotFoundError(f"no committed version under {self.path}")
+        return self.spark.read.parquet(f"{self._folder(version)}/{name}")
+
+    def has(self, name: str) -> bool:
+        """Whether the current version holds this table."""
+        version = self.current_version()
+        return version is not None and _exists(self.spark, f"{self._folder(version)}/{name}")
+
+    def write(self, tables: dict[str, DataFrame]) -> int:
+        """Commit the tables as the next version; readers see all of them or none."""
+        version = (self.current_version() or 0) + 1
+        while _exists(self.spark, self._folder(version)):
+            version += 1  # an uncommitted leftover of a failed write is never reused
+        for name, table in tables.items():
+            table.write.mode("errorifexists").parquet(f"{self._folder(version)}/{name}")
+        fs, marker = _fs(self.spark, f"{self._folder(version)}/{COMMIT_MARKER}")
+        fs.create(marker).close()
+        return version

@@ -54,6 +54,10 @@ CASES = {
     "state_totals": (C.state_totals, Q.STATE_TOTALS_SQL),
     "category_month_totals": (C.category_month_totals, Q.CATEGORY_MONTH_SQL),
     "check_foreign_key": (C.check_foreign_key, Q.MISSING_FACT_SQL),
+    "movement_cube": (C.movement_cube, Q.MOVEMENT_CUBE_SQL),
+    "product_abc_classes": (C.product_abc_classes, Q.PRODUCT_CLASSES_SQL),
+    "ignored_resends": (C.ignored_resends, Q.IGNORED_RESENDS_SQL),
+    "monthly_summary_audit": (C.monthly_summary_audit, Q.SUMMARY_AUDIT_SQL),
 }
 
 ORDERED = {
