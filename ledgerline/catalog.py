@@ -20,21 +20,21 @@ from ledgerline.operators import checks
 from ledgerline.operators.keys import assign_surrogate_keys as _assign_keys
 from ledgerline.plans import reports as R
 from ledgerline.plans import staging as S
-from ledgerline.operators.dedup import first_per_key
-from ledgerline.operators.dedup import insert_if_absent as _insert_if_absent
+from ledgerline.operators.dedup import absent_rows, first_per_key
+from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.lineage import freeze
 from ledgerline.plans import analysis
 from ledgerline.plans import geography as G
 from ledgerline.plans import loads as L
 from ledgerline.plans import summary
-from ledgerline.plans.corrections import apply_corrections
+from ledgerline.plans.corrections import apply_corrections, correct_fact
 from ledgerline.plans.inventory import InventoryModel, build_model, resolve_names
 from ledgerline.plans.nearest import nearest_places
 from ledgerline.plans.twins import merge_twins
-from ledgerline.plans.warehouse import named_movements, store_model
+from ledgerline.plans.warehouse import build, named_movements, store_model
 from ledgerline.plans.withdrawal import withdraw
 from ledgerline.schemas import DEPARTMENT_DDL, FACT_COLUMNS, MONTHLY_SUMMARY_DDL, MUNICIPALITY_DDL
-from ledgerline.session import configure, work_path
+from ledgerline.session import checkpoint_root, configure, work_path
 from ledgerline.sources.store import TableSet, VersionedTable, files_state, rebuild
 from ledgerline.sources.tables import read_table, table_path
 from ledgerline.sources.views import publish_view
@@ -74,8 +74,14 @@ def inventory_model(spark: SparkSession, root: str, strict: str | None = None) -
 
 
 def _facts(spark: SparkSession, root: str) -> tuple[DataFrame, InventoryModel]:
+    """The fact, stored by month when first asked for, and its dimensions.
+
+    Like the model, it is written once for each state of the staged files, so new input shows in every report.
+    """
     model = inventory_model(spark, root)
-    return model.facts(), model
+    if model.stored_fact is None:
+        model.stored_fact = L.write_fact_layout(model.facts(), work_path(spark, "fact"))
+    return model.stored_fact, model
 
 
 # -- staged rows -------------------------------------------------------------
@@ -215,22 +221,22 @@ def derive_months_to_expiry(spark: SparkSession, root: str, as_of=AS_OF) -> Data
 
 def filter_not_null(spark: SparkSession, root: str) -> DataFrame:
     facts, _ = _facts(spark, root)
-    return R.filter_not_null(facts)
+    return R.filter_not_null(facts).select(*FACT_COLUMNS)
 
 
 def filter_date_range(spark: SparkSession, root: str, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
     facts, _ = _facts(spark, root)
-    return R.filter_date_range(facts, start, end)
+    return R.filter_date_range(facts, start, end).select(*FACT_COLUMNS)
 
 
 def filter_expiry_horizon(spark: SparkSession, root: str, as_of=AS_OF, days: int = 90) -> DataFrame:
     facts, model = _facts(spark, root)
-    return R.filter_expiry_horizon(facts, model, as_of, days)
+    return R.filter_expiry_horizon(facts, model, as_of, days).select(*FACT_COLUMNS)
 
 
 def filter_trailing_month(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     facts, _ = _facts(spark, root)
-    return R.filter_trailing_month(facts, as_of)
+    return R.filter_trailing_month(facts, as_of).select(*FACT_COLUMNS)
 
 
 def expiry_order_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -248,7 +254,7 @@ def join_key_lookup(spark: SparkSession, root: str) -> DataFrame:
     )
     names = model.warehouses.select("warehouse_id", F.col("name").alias("warehouse_name"))
     lookup = wh.join(names, "warehouse_id")
-    return model.staged.join(model.small(lookup, "warehouse"), "wh").select(
+    return model.staged.join(broadcast_if_small(lookup, model.spelling_counts.get("warehouse", 0)), "wh").select(
         "source_file", "line_no", "warehouse_id", "warehouse_name"
     )
 
@@ -262,7 +268,7 @@ def join_partial_key(spark: SparkSession, root: str) -> DataFrame:
         "prod", "product_name", F.col("category").alias("member_category")
     )
     rows = model.staged.select("source_file", "line_no", "prod")
-    return rows.join(model.small(lookup, "product"), "prod").select(
+    return rows.join(broadcast_if_small(freeze(lookup)), "prod").select(
         "source_file", "line_no", "product_name", F.col("member_category").alias("category")
     )
 
@@ -355,9 +361,11 @@ def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
 # -- jobs that write tables ------------------------------------------------------
 
 def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
-    """Build and write the whole warehouse; return the written fact with names."""
-    result = L.build_warehouse(spark, movement_rows(spark, root), work_path(spark, "warehouse"))
-    return L.written_movements(result)
+    """Build the whole warehouse in place of an earlier one; return the written fact with names."""
+    rows = movement_rows(spark, root)
+    store = TableSet(spark, f"{checkpoint_root(spark)}/warehouse")
+    build(store, rows)
+    return named_movements(store)
 
 
 def staging_purge(spark: SparkSession, root: str) -> DataFrame:
@@ -365,8 +373,7 @@ def staging_purge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_layout(spark: SparkSession, root: str) -> DataFrame:
-    facts, _ = _facts(spark, root)
-    return L.write_fact_layout(facts, work_path(spark, "fact_layout"))
+    return L.write_fact_layout(inventory_model(spark, root).facts(), work_path(spark, "fact_layout"))
 
 
 def view_publish(spark: SparkSession, root: str, name: str = "movements_view") -> DataFrame:
@@ -375,40 +382,38 @@ def view_publish(spark: SparkSession, root: str, name: str = "movements_view") -
     return spark.table(name)
 
 
+def _early_facts(spark: SparkSession, root: str, boundary: dt.datetime) -> tuple[VersionedTable, DataFrame]:
+    """A stored fact of the rows received before ``boundary``, and all valid rows."""
+    valid = inventory_model(spark, root).valid_rows()
+    table = VersionedTable(spark, work_path(spark, "fact_movement"))
+    early = first_per_key(valid.where(F.col("received_at") < as_timestamp(boundary)), ["movement_id"], "order_key")
+    table.write(early.select(*FACT_COLUMNS))
+    return table, valid
+
+
 def insert_if_absent(spark: SparkSession, root: str, boundary: dt.datetime = dt.datetime(2024, 1, 1)) -> DataFrame:
     """Facts of early rows, then later rows inserted first-wins by id."""
-    model = inventory_model(spark, root)
-    valid = model.valid_rows()
-    early = F.col("received_at") < as_timestamp(boundary)
-    with_arrival = valid.join(model.staged.select("source_file", "line_no", "received_at"), ["source_file", "line_no"])
-    target = first_per_key(with_arrival.where(early), ["movement_id"], "order_key")
-    batch = with_arrival.where(~early)
-    cols = FACT_COLUMNS + ["order_key"]
-    merged = _insert_if_absent(target.select(*cols), batch.select(*cols), ["movement_id"], "order_key")
-    return merged.select(*FACT_COLUMNS)
+    table, valid = _early_facts(spark, root, boundary)
+    late = valid.where(F.col("received_at") >= as_timestamp(boundary))
+    table.append(absent_rows(table.read(), late, ["movement_id"], "order_key").select(*FACT_COLUMNS))
+    return table.read()
 
 
 def insert_validated(spark: SparkSession, root: str, boundary: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
-    """Append the facts of later rows only when none expires before it moved."""
-    model = inventory_model(spark, root)
-    valid = model.valid_rows().join(
-        model.staged.select("source_file", "line_no", "received_at"), ["source_file", "line_no"]
-    )
-    target_rows = first_per_key(valid.where(F.col("received_at") < as_timestamp(boundary)), ["movement_id"], "order_key")
-    table = VersionedTable(spark, work_path(spark, "fact_movement"))
-    table.write(target_rows.select(*FACT_COLUMNS))
-    batch = model.facts().join(table.read().select("movement_id"), "movement_id", "left_anti")
-    L.append_checked(table, batch, L.expiry_violations(batch), "expiry before movement")
+    """Append the facts of later rows only when none expires before it moved; else write those that do to a table."""
+    table, _ = _early_facts(spark, root, boundary)
+    facts, _ = _facts(spark, root)
+    batch = facts.select(*FACT_COLUMNS).join(table.read().select("movement_id"), "movement_id", "left_anti")
+    L.append_checked(table, batch, L.expiry_violations(batch), VersionedTable(spark, f"{table.path}_refused"))
     return table.read()
 
 
 def update_with_recost(spark: SparkSession, root: str) -> DataFrame:
-    """Apply corrections in request order, recosting after each; write the new version."""
+    """Apply corrections in request order, recosting after each, to a stored fact of its own."""
     facts, model = _facts(spark, root)
-    corrections = read_table(spark, root, "movement_corrections")
-    updated, _refused = apply_corrections(facts, corrections, model.states)
     table = VersionedTable(spark, work_path(spark, "fact_movement"))
-    table.write(updated)
+    table.write(facts.select(*FACT_COLUMNS))
+    correct_fact(table, VersionedTable(spark, f"{table.path}_refused"), read_table(spark, root, "movement_corrections"), model.states)
     names = model.states.select("state_id", F.col("name").alias("state"))
     return (
         table.read()
@@ -474,8 +479,11 @@ def department_municipality_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def geography_load(spark: SparkSession, root: str) -> DataFrame:
-    tables = L.load_geography(spark, geo_rows(spark, root), work_path(spark, "geography"))
-    return tables["municipalities"].read()
+    """Load the geography catalogue in place of an earlier one; return the written municipalities."""
+    rows = geo_rows(spark, root)
+    store = TableSet(spark, f"{checkpoint_root(spark)}/geography")
+    L.load_geography(store, rows)
+    return store.read("municipalities")
 
 
 def nearest_municipality(spark: SparkSession, root: str) -> DataFrame:
@@ -502,7 +510,7 @@ def table_append(spark: SparkSession, root: str, split_line: int = 1000) -> Data
     orphans = G.missing_departments(batch, G.departments(rows))
     violations = nulls.select("municipality_id").unionByName(repeated.select("municipality_id").withColumn(
         "municipality_id", F.col("municipality_id").cast("string"))).unionByName(orphans.select("municipality_id"))
-    L.append_checked(table, batch, violations, "municipality batch")
+    L.append_checked(table, batch, violations)
     return table.read()
 
 
@@ -566,7 +574,7 @@ def restate_after_corrections(spark: SparkSession, root: str) -> DataFrame:
     """The monthly summary after all corrections; writes it with the new fact and the refused corrections."""
     facts, model = _facts(spark, root)
     store = TableSet(spark, work_path(spark, "corrected"))
-    updated, refused = apply_corrections(facts, read_table(spark, root, "movement_corrections"), model.states)
+    updated, refused = apply_corrections(facts.select(*FACT_COLUMNS), read_table(spark, root, "movement_corrections"), model.states)
     updated = freeze(updated)
     months = summary.restate(updated, read_table(spark, root, "stored_months"))
     store.write({"fact_movement": updated, "refused_corrections": refused, "monthly_summary": months})

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import name_key, non_blank
 from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.lineage import freeze
+from ledgerline.sources.store import VersionedTable
 
 # The fold runs in Python workers; ship it by value so executors need not
 # have this package installed.
@@ -121,3 +122,10 @@ def apply_corrections(facts: DataFrame, corrections: DataFrame, states: DataFram
         F.coalesce(F.col("applied"), F.lit(0)).cast("int").alias("applied"),
     )
     return updated, refused
+
+
+def correct_fact(table: VersionedTable, refused: VersionedTable, corrections: DataFrame, states: DataFrame) -> None:
+    """Write the table's next version with the corrections applied, and the refused ones to their own table."""
+    updated, not_applied = apply_corrections(table.read(), corrections, states)
+    refused.write(not_applied)
+    table.write(updated)

@@ -122,6 +122,7 @@ class InventoryModel:
     spelling_counts: dict
     typed: DataFrame
     _classified: DataFrame | None = field(default=None, repr=False)
+    stored_fact: DataFrame | None = field(default=None, repr=False)
 
     @property
     def wh_prov_spellings(self) -> DataFrame:
@@ -364,6 +365,7 @@ def build_model(rows: DataFrame, strict: bool = False, keys: DataFrame | None =
         lookup("warehouse", "wh", "warehouse_id"),
         lookup("product", "prod", "product_id"),
         lookup("state", "st", "state_id"),
+        keep=["received_at"],
     )
     return InventoryModel(
         staged=staged,

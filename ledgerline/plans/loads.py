@@ -1,126 +1,70 @@
-"""Jobs that write tables: the warehouse build, staging purge, geography
-load, guarded appends and the fact layout.
+"""Jobs that write tables: purging consumed staging, the geography load,
+guarded appends and the fact layout.
 
-Every write goes to a ``VersionedTable``: a new version becomes current only
-once Spark commits it, so a refused or failed job leaves the stored tables as
-they were, and a rerun on the same input produces the same tables.
+Every write goes to a versioned table or set of tables: a new version becomes
+current only once it is complete, so a refused or failed job leaves the stored
+tables as they were, and a rerun on the same input produces the same tables.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.measures import month_start
 from ledgerline.operators import checks
 from ledgerline.plans import geography as G
-from ledgerline.plans.inventory import InventoryModel, build_model, resolve_names
-from ledgerline.schemas import DEPARTMENT_DDL, FACT_COLUMNS, MUNICIPALITY_DDL
-from ledgerline.sources.store import VersionedTable
+from ledgerline.plans.warehouse import DIMENSIONS, build
+from ledgerline.schemas import FACT_COLUMNS
+from ledgerline.sources.store import TableSet, VersionedTable
 
-DIMENSIONS = ["dim_province", "dim_warehouse", "dim_category", "dim_product", "dim_state"]
-
-
-@dataclass
-class BuildResult:
-    tables: dict[str, VersionedTable]
-    counts: dict[str, int]
-    model: InventoryModel
-
-    def fact(self) -> DataFrame:
-        return self.tables["fact_movement"].read()
-
-
-def build_warehouse(spark: SparkSession, staged_rows: DataFrame, root: str) -> BuildResult:
-    """Staged rows to five dimension tables, the fact and its rejects.
-
-    Dimension conflicts stop the job before anything is written. Facts and
-    rejects come from one classification of the staged rows, persisted for the
-    two writes so the staging is read once more rather than twice.
-    """
-    model = build_model(staged_rows)
-    checks.require_empty(model.conflicts, "dimension conflict")
-    tables = {name: VersionedTable(spark, f"{root}/{name}") for name in DIMENSIONS + ["fact_movement", "fact_rejects"]}
-    tables["dim_province"].write(model.dim_province())
-    tables["dim_warehouse"].write(model.dim_warehouse())
-    tables["dim_category"].write(model.dim_category())
-    tables["dim_product"].write(model.dim_product())
-    tables["dim_state"].write(model.dim_state())
-    classified = model.classified().persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tables["fact_movement"].write(classified.where(F.col("reason").isNull()).select(*FACT_COLUMNS))
-        tables["fact_rejects"].write(
-            classified.where(F.col("reason").isNotNull()).select("source_file", "line_no", "raw_movement_id", "reason")
-        )
-    finally:
-        classified.unpersist()
-    counts = {name: t.read().count() for name, t in tables.items()}
-    counts["staged"] = counts["fact_movement"] + counts["fact_rejects"]
-    return BuildResult(tables, counts, model)
-
-
-def written_movements(result: BuildResult) -> DataFrame:
-    """The written fact with member names, read back from the stored tables."""
-    return resolve_names(result.fact(), result.model)
-
-
-def purge_staging(staging: VersionedTable) -> int:
-    """Empty consumed staging: a new empty version that keeps the columns."""
-    return staging.truncate()
+LOG = logging.getLogger(__name__)
 
 
 def build_and_purge(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
-    """Copy rows to staging, build the warehouse from it, then purge staging.
+    """Copy rows to staging, build the warehouse from it, then empty the staging, which keeps its columns.
 
     Returns one row per table with its row count, staging first.
     """
     staging = VersionedTable(spark, f"{root}/stg_inventory")
     staging.write(rows)
-    result = build_warehouse(spark, staging.read(), root)
-    purge_staging(staging)
-    counts = [("staging", staging.read().count())]
-    counts += [(name, result.counts[name]) for name in ["fact_movement"] + DIMENSIONS]
+    written = build(TableSet(spark, f"{root}/warehouse"), staging.read())
+    staging.truncate()
+    counts = [("staging", staging.read().count())] + [(name, written[name]) for name in ["fact_movement", *DIMENSIONS]]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def load_geography(spark: SparkSession, rows: DataFrame, root: str) -> dict[str, VersionedTable]:
-    """Staged geography rows to department and municipality tables.
+def load_geography(store: TableSet, rows: DataFrame) -> dict[str, int]:
+    """Staged geography rows to department and municipality tables; returns their row counts.
 
-    A repeated municipality code, a NULL id or name, or a municipality whose
-    department is missing stops the job before either table is written. The
-    staging copy made by this run is dropped after both writes.
+    A repeated municipality code, a NULL id or name, or a municipality whose department is missing stops the job before
+    it writes anything, its copy of the staging included. That copy is dropped after both writes.
     """
-    staging = VersionedTable(spark, f"{root}/stg_geography")
+    checks.require_empty(G.repeated_municipalities(rows), "repeated municipality code")
+    checks.require_empty(G.null_required(rows), "missing required value")
+    checks.require_empty(G.missing_departments(G.municipality_rows(rows), G.departments(rows)), "municipality without department")
+    staging = VersionedTable(store.spark, f"{store.path}/stg_geography")
     staging.write(rows)
     staged = staging.read()
-    depts = G.departments(staged)
-    munis = G.municipality_rows(staged)
-    checks.require_empty(G.repeated_municipalities(staged), "repeated municipality code")
-    checks.require_empty(G.null_required(staged), "missing required value")
-    checks.require_empty(G.missing_departments(munis, depts), "municipality without department")
-    tables = {
-        "departments": VersionedTable(spark, f"{root}/departments", DEPARTMENT_DDL),
-        "municipalities": VersionedTable(spark, f"{root}/municipalities", MUNICIPALITY_DDL),
-    }
-    tables["departments"].write(depts)
-    tables["municipalities"].write(munis)
+    version = store.write({"departments": G.departments(staged), "municipalities": G.municipality_rows(staged)})
     staging.drop_own()
-    return tables
+    counts = {name: store.read(name, version).count() for name in ("departments", "municipalities")}
+    LOG.info("geography version %d: %s", version, counts)
+    return counts
 
 
-def append_checked(target: VersionedTable, batch: DataFrame, violations: DataFrame, what: str) -> bool:
-    """Append ``batch`` as a new version unless ``violations`` has rows.
+def append_checked(target: VersionedTable, batch: DataFrame, violations: DataFrame, refused: VersionedTable | None = None) -> bool:
+    """Add ``batch`` to the table unless ``violations`` has rows; those are then written to ``refused``.
 
-    Returns whether the batch was appended; a refused batch leaves the
-    current version unchanged.
+    Returns whether the batch was added. Only its rows are written, and a refused batch leaves the table as it is.
     """
-    if violations.limit(1).count() > 0:
+    if not violations.isEmpty():
+        if refused is not None:
+            refused.write(violations)
         return False
-    current = target.read()
-    target.write(current.unionByName(batch.select(*current.columns)))
+    target.append(batch.select(*target.read().columns))
     return True
 
 

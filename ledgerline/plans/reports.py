@@ -3,7 +3,8 @@
 Every report starts from the fact (the large side) and joins the small,
 materialised dimensions by broadcast. Date and horizon filters compare the
 bare fact columns with literals so Catalyst can push them into the scan of a
-stored fact.
+stored fact; where that is divided by month, date filters name the months too,
+so that the scan leaves all other folders out.
 """
 
 from __future__ import annotations
@@ -27,9 +28,18 @@ def _as_date(value) -> dt.date:
 
 # -- filters ---------------------------------------------------------------
 
-def filter_date_range(facts: DataFrame, start, end, col: str = "moved_at") -> DataFrame:
-    """Rows with start 00:00:00 <= col <= end 00:00:00 (the end day's later hours are out)."""
-    return facts.where(F.col(col).between(as_timestamp(_as_date(start)), as_timestamp(_as_date(end))))
+def since_month(facts: DataFrame, first: dt.date) -> DataFrame:
+    """Leaves out the folders of earlier months, where the fact is divided by month."""
+    return facts.where(F.col("month") >= F.lit(first.replace(day=1))) if "month" in facts.columns else facts
+
+
+def filter_date_range(facts: DataFrame, start, end) -> DataFrame:
+    """Facts moved from start 00:00:00 to end 00:00:00, both included (the end day's later hours are out)."""
+    start, end = _as_date(start), _as_date(end)
+    facts = since_month(facts, start)
+    if "month" in facts.columns:
+        facts = facts.where(F.col("month") <= F.lit(end.replace(day=1)))
+    return facts.where(F.col("moved_at").between(as_timestamp(start), as_timestamp(end)))
 
 
 def filter_not_null(df: DataFrame, col: str = "expires_at") -> DataFrame:
@@ -54,9 +64,10 @@ def trailing_month_start(as_of) -> dt.date:
     return dt.date(year, month, min(d.day, last_day))
 
 
-def filter_trailing_month(facts: DataFrame, as_of, col: str = "moved_at") -> DataFrame:
-    """Rows on or after the same day one month before as_of, with no upper bound."""
-    return facts.where(F.col(col) >= as_timestamp(trailing_month_start(as_of)))
+def filter_trailing_month(facts: DataFrame, as_of) -> DataFrame:
+    """Facts moved on or after the same day one month before as_of, with no upper bound."""
+    start = trailing_month_start(as_of)
+    return since_month(facts, start).where(F.col("moved_at") >= as_timestamp(start))
 
 
 # -- category and group totals ---------------------------------------------

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.measures import as_timestamp, month_start, summed_cost
-from ledgerline.plans.reports import filter_trailing_month, trailing_month_start
+from ledgerline.plans.reports import filter_trailing_month, since_month, trailing_month_start
 
 
 def _monthly(facts: DataFrame) -> DataFrame:
@@ -30,11 +30,11 @@ def refresh(facts: DataFrame, stored: DataFrame, as_of) -> DataFrame:
 
 
 def recompute(facts: DataFrame, stored: DataFrame, as_of) -> DataFrame:
-    touched = filter_trailing_month(facts, as_of).select(month_start("moved_at").alias("month")).distinct()
+    touched = filter_trailing_month(facts, as_of).select(month_start("moved_at").alias("touched")).distinct()
     first_month = trailing_month_start(as_of).replace(day=1)
-    candidates = facts.where(F.col("moved_at") >= as_timestamp(first_month))
-    whole = _monthly(candidates.join(touched, month_start("moved_at") == F.col("month"), "left_semi"))
-    kept = stored.join(touched, "month", "left_anti").select("month", "total_mov", "total_cost")
+    candidates = since_month(facts, first_month).where(F.col("moved_at") >= as_timestamp(first_month))
+    whole = _monthly(candidates.join(touched, month_start("moved_at") == F.col("touched"), "left_semi"))
+    kept = stored.join(touched, F.col("month") == F.col("touched"), "left_anti").select("month", "total_mov", "total_cost")
     return kept.unionByName(whole)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,9 @@ from ledgerline.plans.inventory import InventoryModel, build_model
 from ledgerline.schemas import FACT_COLUMNS, MOVEMENT_REPORT_COLUMNS
 from ledgerline.sources.store import TableSet
 
+LOG = logging.getLogger(__name__)
+DIMENSIONS = ["dim_province", "dim_warehouse", "dim_category", "dim_product", "dim_state"]
+
 
 def store_model(store: TableSet, model: InventoryModel, others: dict[str, DataFrame] | None = None) -> int:
     """Write a model's dimensions, fact and rejects, and any ``others``, as the next version."""
@@ -33,11 +38,19 @@ def store_model(store: TableSet, model: InventoryModel, others: dict[str, DataFr
         classified.unpersist()
 
 
-def build(store: TableSet, rows: DataFrame) -> int:
-    """Build the warehouse from staged movement rows; a dimension conflict stops the job before it writes."""
+def build(store: TableSet, rows: DataFrame) -> dict[str, int]:
+    """Build the warehouse from staged movement rows as the store's next version, and return the row counts.
+
+    A dimension conflict stops the job before it writes. Staged rows that are neither facts nor rejects raise.
+    """
     model = build_model(rows)
     checks.require_empty(model.conflicts, "dimension conflict")
-    return store_model(store, model)
+    version = store_model(store, model)
+    counts = {"staging": rows.count()} | {name: store.read(name, version).count() for name in [*DIMENSIONS, "fact_movement", "fact_rejects"]}
+    if counts["staging"] != counts["fact_movement"] + counts["fact_rejects"]:
+        raise checks.IntegrityError(f"staged rows were lost: {counts}")
+    LOG.info("warehouse version %d: %s", version, counts)
+    return counts
 
 
 def member_keys(store: TableSet) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "v"
 COMMIT_MARKER = "_SUCCESS"
+# In the folder of a version that only adds rows to the one before.
+ADDS_MARKER = "_ADDS"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -74,7 +76,11 @@ class VersionedTable:
             if self.schema is None:
                 raise FileNotFoundError(f"no committed version under {self.path}")
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(self._folder(v))
+        folders = [self._folder(v)]
+        earlier = [old for old in self.versions() if old < v]
+        while _exists(self.spark, f"{folders[-1]}/{ADDS_MARKER}"):
+            folders.append(self._folder(earlier.pop()))
+        return self.spark.read.parquet(*folders)
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Commit ``df`` as the next version and return its number.
@@ -82,6 +88,32 @@ class VersionedTable:
         With a declared schema the frame is first conformed to it (column
         order, names and types), so every version has the declared shape.
         """
+        v = self._next()
+        writer = self._conformed(df).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self._folder(v))
+        self._made.append(self._folder(v))
+        return v
+
+    def append(self, df: DataFrame) -> int:
+        """Commit a version that has the rows of the current one and those of ``df``; only the latter are written."""
+        if not self.exists():
+            return self.write(df)
+        v = self._next()
+        fs, marker = _fs(self.spark, f"{self._folder(v)}/{ADDS_MARKER}")
+        fs.create(marker).close()  # before the commit marker, so no reader takes the new rows for the whole table
+        self._made.append(self._folder(v))
+        self._conformed(df).write.mode("append").parquet(self._folder(v))
+        return v
+
+    def _next(self) -> int:
+        v = (self.current_version() or 0) + 1
+        while _exists(self.spark, self._folder(v)):
+            v += 1  # an uncommitted leftover of a failed write is never reused
+        return v
+
+    def _conformed(self, df: DataFrame) -> DataFrame:
         if self.schema is not None:
             declared = self.schema
             if isinstance(declared, str):
@@ -90,15 +122,7 @@ class VersionedTable:
             if missing:
                 raise ValueError(f"{self.path}: rows lack declared columns {missing}")
             df = df.to(declared)
-        v = (self.current_version() or 0) + 1
-        while _exists(self.spark, self._folder(v)):
-            v += 1  # an uncommitted leftover of a failed write is never reused
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._folder(v))
-        self._made.append(self._folder(v))
-        return v
+        return df
 
     def truncate(self) -> int:
         """Commit an empty version that keeps the table's columns."""

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import name_key
 from ledgerline.plans.corrections import apply_corrections
 from ledgerline.plans.loads import append_checked, expiry_violations
-from ledgerline.sources.store import VersionedTable
+from ledgerline.plans import summary
+from ledgerline.sources.store import TableSet, VersionedTable
 
 FACT_DDL = "movement_id bigint, state_id int, quantity decimal(12,2), storage_cost decimal(12,2)"
 CORRECTION_DDL = (
@@ -67,7 +68,7 @@ def test_fold_matches_replay(spark):
 
 
 def test_refused_append_leaves_table(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/facts")
+    table, refused = VersionedTable(spark, f"{scratch}/facts"), VersionedTable(spark, f"{scratch}/refused")
     base = spark.createDataFrame(
         [(1, dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1))], "movement_id bigint, moved_at timestamp_ntz, expires_at timestamp_ntz"
     )
@@ -76,12 +77,63 @@ def test_refused_append_leaves_table(spark, scratch):
         [(2, dt.datetime(2024, 3, 1), dt.datetime(2024, 2, 1)), (3, dt.datetime(2024, 3, 1), None)],
         "movement_id bigint, moved_at timestamp_ntz, expires_at timestamp_ntz",
     )
-    assert not append_checked(table, bad, expiry_violations(bad), "expiry")
+    assert not append_checked(table, bad, expiry_violations(bad), refused)
     assert [r.movement_id for r in table.read().collect()] == [1]
     good = bad.where(F.col("movement_id") == 3)
-    assert append_checked(table, good, expiry_violations(good), "expiry")
+    assert append_checked(table, good, expiry_violations(good), refused)
     assert sorted(r.movement_id for r in table.read().collect()) == [1, 3]
     assert table.versions() == [1, 2]
+    assert [r.movement_id for r in refused.read().collect()] == [2]
+
+
+def test_appends_write_only_new_rows(spark, scratch):
+    table = VersionedTable(spark, scratch, "x int")
+    rows = lambda *values: spark.createDataFrame([(v,) for v in values], "x int")
+    for df in (rows(1, 2), rows(3)):
+        table.append(df)
+    table.append(rows(4, 4))
+    assert sorted(r.x for r in table.read().collect()) == [1, 2, 3, 4, 4]
+    assert sorted(r.x for r in table.read(2).collect()) == [1, 2, 3]
+    assert spark.read.parquet(f"{scratch}/v000003").count() == 2
+    table.write(rows(9))
+    table.append(rows(10))
+    assert sorted(r.x for r in table.read().collect()) == [9, 10]
+
+
+def test_table_sets_change_together(spark, scratch):
+    store = TableSet(spark, scratch)
+    one = spark.createDataFrame([(1,)], "x int")
+    assert store.write({"a": one, "b": one}) == 1
+    with pytest.raises(Exception):
+        store.write({"a": one.limit(0), "b": one.selectExpr("raise_error('made-up failure') AS x")})
+    assert store.current_version() == 1 and store.read("a").count() == 1 and not store.has("c")
+    assert store.write({"a": one.union(one)}) == 3 and store.read("a").count() == 2 and not store.has("b")
+
+
+def test_restated_months(spark):
+    """Touched months get the figures of all their facts; the others stay, nulls included."""
+    d, big = dt.datetime, Decimal("9999999999.99")
+    facts = spark.createDataFrame(
+        [(d(2024, 1, 31, 23), Decimal("2.00"), Decimal("1.11"), 0), (d(2024, 1, 1), None, Decimal("5.00"), 2), (d(2024, 2, 1), big, big, 1), (d(2024, 3, 1), big, big, 0), (d(2024, 4, 1), None, None, 0)],
+        "moved_at timestamp_ntz, quantity decimal(12,2), storage_cost decimal(12,2), applied int",
+    )
+    m = dt.date
+    stored = spark.createDataFrame([(m(2024, 1, 1), 7, Decimal("1.00")), (m(2024, 3, 1), None, None), (m(2023, 1, 1), 3, Decimal("0.00"))], "month date, total_mov int, total_cost decimal(16,2)")
+    assert sorted(map(tuple, summary.restate(facts, stored).collect())) == [
+        (m(2023, 1, 1), 3, Decimal("0.00"), False), (m(2024, 1, 1), 2, Decimal("2.22"), True),
+        (m(2024, 2, 1), 1, Decimal("99999999999800000000.00"), True), (m(2024, 3, 1), None, None, False),
+    ]
+
+
+def test_summary_audit(spark):
+    facts = spark.createDataFrame(
+        [(dt.datetime(2024, n, 5), Decimal("2.00"), Decimal("1.50")) for n in (1, 2, 3, 4)], "moved_at timestamp_ntz, quantity decimal(12,2), storage_cost decimal(12,2)"
+    )
+    rows = [(dt.date(2024, 1, 1), 1, Decimal("3.00")), (dt.date(2024, 2, 1), 1, Decimal("3.01")), (dt.date(2024, 3, 1), 1, None), (dt.date(2024, 5, 1), 1, Decimal("3.00"))]
+    stored = spark.createDataFrame(rows, "month date, total_mov int, total_cost decimal(16,2)")
+    found = {r.month.month: (r.status, r.actual_mov, r.actual_cost) for r in summary.audit(facts, stored).collect()}
+    three = Decimal("3.00")
+    assert found == {1: ("equal", 1, three), 2: ("differs", 1, three), 3: ("differs", 1, three), 4: ("missing", 1, three), 5: ("no_facts", 0, Decimal("0.00"))}
 
 
 def test_truncate_keeps_columns(spark, scratch):
