@@ -17,23 +17,31 @@ from pyspark.sql import functions as F
 from ledgerline.functions.measures import as_timestamp, month_start, months_to_expiry, total_cost
 from ledgerline.functions.text import name_key, non_blank
 from ledgerline.operators import checks
+from ledgerline.operators.changes import changed_rows
 from ledgerline.operators.keys import assign_surrogate_keys as _assign_keys
 from ledgerline.plans import reports as R
 from ledgerline.plans import staging as S
 from ledgerline.operators.dedup import absent_rows, first_per_key
 from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.lineage import freeze
-from ledgerline.plans import analysis
+from ledgerline.plans import analysis, deliveries
 from ledgerline.plans import geography as G
 from ledgerline.plans import loads as L
 from ledgerline.plans import summary
-from ledgerline.plans.corrections import apply_corrections, correct_fact
+from ledgerline.plans.corrections import apply_corrections, correct_fact, movement_versions
 from ledgerline.plans.inventory import InventoryModel, build_model, resolve_names
 from ledgerline.plans.nearest import nearest_places
 from ledgerline.plans.twins import merge_twins
 from ledgerline.plans.warehouse import build, named_movements, store_model
 from ledgerline.plans.withdrawal import withdraw
-from ledgerline.schemas import DEPARTMENT_DDL, FACT_COLUMNS, MONTHLY_SUMMARY_DDL, MUNICIPALITY_DDL
+from ledgerline.schemas import (
+    DEPARTMENT_DDL,
+    FACT_COLUMNS,
+    GEOGRAPHY_COLUMNS,
+    MONTHLY_SUMMARY_DDL,
+    MOVEMENT_COLUMNS,
+    MUNICIPALITY_DDL,
+)
 from ledgerline.session import checkpoint_root, configure, work_path
 from ledgerline.sources.store import TableSet, VersionedTable, files_state, rebuild
 from ledgerline.sources.tables import read_table, table_path
@@ -543,6 +551,30 @@ def monthly_summary_audit(spark: SparkSession, root: str) -> DataFrame:
     return summary.audit(facts, read_table(spark, root, "stored_months"))
 
 
+def movements_exact_product(spark: SparkSession, root: str) -> DataFrame:
+    model = inventory_model(spark, root)
+    return resolve_names(model.facts_by_own_category(), model)
+
+
+def stock_by_lot(spark: SparkSession, root: str) -> DataFrame:
+    facts, model = _facts(spark, root)
+    return analysis.stock_by_lot(facts, model)
+
+
+def month_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.month_completeness(inventory_model(spark, root))
+
+
+def resent_files(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.resent_files(inventory_model(spark, root).staged)
+
+
+def staging_profile(spark: SparkSession, root: str) -> DataFrame:
+    tables = {"movement_rows": (movement_rows(spark, root), MOVEMENT_COLUMNS), "geo_rows": (geo_rows(spark, root), GEOGRAPHY_COLUMNS)}
+    profiles = [deliveries.text_profile(rows, columns, name) for name, (rows, columns) in tables.items()]
+    return profiles[0].unionByName(profiles[1])
+
+
 # -- upkeep of a stored warehouse ------------------------------------------------------
 
 def _built(spark: SparkSession, root: str) -> TableSet:
@@ -579,3 +611,35 @@ def restate_after_corrections(spark: SparkSession, root: str) -> DataFrame:
     months = summary.restate(updated, read_table(spark, root, "stored_months"))
     store.write({"fact_movement": updated, "refused_corrections": refused, "monthly_summary": months})
     return store.read("monthly_summary")
+
+
+def movement_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every movement under all corrections, written as a table of its own."""
+    facts, model = _facts(spark, root)
+    table = VersionedTable(spark, work_path(spark, "movement_history"))
+    names = model.states.select("state_id", F.col("name").alias("state"))
+    versions = movement_versions(facts, read_table(spark, root, "movement_corrections"), model.states)
+    table.write(versions.join(model.small(names, "state"), "state_id", "left").select(
+        "movement_id", "version", "correction_id", "valid_from", "valid_to", "state", "quantity", "storage_cost"
+    ))
+    return table.read()
+
+
+def publish_changes(
+    spark: SparkSession,
+    root: str,
+    published: dt.datetime = dt.datetime(2025, 7, 1),
+    withdrawn: tuple[dt.datetime, dt.datetime] = (dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1)),
+) -> DataFrame:
+    """What changed in the movements since the publication of what had arrived before ``published``.
+
+    Files received from the first to before the second ``withdrawn`` time have been taken back since.
+    """
+    rows, received = movement_rows(spark, root), F.col("received_at")
+    start, end = map(as_timestamp, withdrawn)
+    stands = []
+    for stand in (rows.where(received < as_timestamp(published)), rows.where((received < start) | (received >= end))):
+        store = TableSet(spark, work_path(spark, "warehouse"))
+        build(store, stand)
+        stands.append(named_movements(store))
+    return changed_rows(*stands, "movement_id")

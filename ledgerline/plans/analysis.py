@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.measures import month_start, summed_cost
+from ledgerline.functions.text import name_key
 from ledgerline.operators.ordering import running_total
 from ledgerline.plans.inventory import InventoryModel
 
 CUBE = ["province", "category", "state", "month"]
 # Shares of the total cost that end classes A and B.
 CLASS_A, CLASS_B = Decimal("0.80"), Decimal("0.95")
+# States in which units come into stock and leave it.
+RECEIVED, ISSUED = "Recibido", ["Vendido", "Dañado", "Vencido"]
 COMPARED = {
     "moved_at": "moved_at", "warehouse": "warehouse_id", "product": "product_id", "state": "state_id",
     "quantity": "quantity", "storage_cost": "storage_cost", "expires_at": "expires_at",
@@ -76,3 +79,30 @@ def ignored_resends(model: InventoryModel) -> DataFrame:
         F.col("kept.source_file").alias("kept_file"), F.col("kept.line_no").alias("kept_line"),
         F.concat_ws(",", *differs).alias("changed"),
     ).where("changed <> ''")
+
+
+def stock_by_lot(facts: DataFrame, model: InventoryModel) -> DataFrame:
+    """Received lots with units left, when issued units leave the lots that expire first.
+
+    Lots and issues meet by warehouse and product. Issues are one sum each; lots stream by in the order in which they
+    are emptied, and a lot keeps what the running total of lots exceeds the issues by, at most all of it.
+    """
+    among = lambda names: F.exists(F.array(*map(F.lit, names)), lambda name: name_key(name) == F.col("key"))
+    kinds = model.states.select("state_id", among([RECEIVED]).alias("comes"), among(ISSUED).alias("goes")).where("comes or goes")
+    moved = facts.join(model.small(kinds, "state"), "state_id")
+    place = ["warehouse_id", "product_id"]
+    out = F.when(F.col("goes"), F.col("quantity")).when(F.col("quantity") < 0, -F.col("quantity"))
+    issued = moved.groupBy(*place).agg(F.greatest(F.sum(out), F.lit(0)).alias("issued"))
+    order = Window.partitionBy(*place).orderBy(F.asc_nulls_last("expires_at"), "moved_at", "movement_id")
+    so_far = F.sum("quantity").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    lots = moved.where("comes and quantity > 0").withColumn("so_far", so_far).join(issued, place)
+    left = F.least(F.col("quantity"), F.col("so_far") - F.coalesce("issued", F.lit(0))).cast("decimal(12,2)")
+    warehouses = model.warehouses.select("warehouse_id", F.col("name").alias("warehouse"))
+    products = model.products.select("product_id", F.col("name").alias("product"), "category")
+    return (
+        lots.withColumn("units_left", left)
+        .where("units_left > 0")
+        .join(model.small(warehouses, "warehouse"), "warehouse_id")
+        .join(model.small(products, "product"), "product_id")
+        .select("movement_id", "warehouse", "product", "category", "expires_at", F.col("quantity").alias("received"), "units_left")
+    )

@@ -7,7 +7,7 @@ corrections compound. A correction whose result does not fit decimal(12,2) is
 refused and changes nothing.
 
 The fold is sequential per movement, so corrections are hash-partitioned by
-movement and sorted within partitions; a Pandas function then walks each
+movement and sorted within partitions; a Python function then walks each
 partition as a stream of Arrow batches, carrying one movement's state at a
 time. Memory stays bounded even for a movement that receives a large share
 of all corrections.
@@ -18,7 +18,7 @@ from __future__ import annotations
 import sys
 from decimal import ROUND_HALF_UP, Decimal
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,94 +36,83 @@ CENT = Decimal("0.01")
 LIMIT = Decimal("10000000000")
 
 FOLD_SCHEMA = (
-    "movement_id bigint, correction_id bigint, kind string, state_id int, "
-    "quantity decimal(12,2), storage_cost decimal(12,2), applied int"
+    "movement_id bigint, version int, correction_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, "
+    "state_id int, quantity decimal(12,2), storage_cost decimal(12,2), last boolean, refused boolean"
 )
 
 
-def _none(v):
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v
-
-
 def _fold(batches):
-    current = None  # [movement_id, state_id, quantity, cost, applied]
-    for pdf in batches:
-        out = []
-        for row in pdf.itertuples(index=False):
-            mid = int(row.movement_id)
-            if current is None or current[0] != mid:
-                if current is not None:
-                    out.append((current[0], None, "final", current[1], current[2], current[3], current[4]))
-                current = [mid, _none(row.state_id), _none(row.quantity), _none(row.storage_cost), 0]
-            state = current[1]
-            if _none(row.set_state) is not None:
-                state = _none(row.set_state_id)
-                state = None if state is None else int(state)
-            q = _none(row.set_quantity)
-            q = current[2] if q is None else q
-            c = _none(row.set_storage_cost)
-            c = current[3] if c is None else c
-            if q is not None and c is not None:
-                c = (Decimal(q) * Decimal(c)).quantize(CENT, rounding=ROUND_HALF_UP)
-            fits = all(v is None or abs(Decimal(v)) < LIMIT for v in (q, c))
-            if not fits:
-                out.append((mid, int(row.correction_id), "refused", None, None, None, None))
+    """Corrections sorted by movement and request to versions of each movement and refused corrections.
+
+    The version that holds is kept back until the next one ends it.
+    """
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.timestamp("us"), pa.timestamp("us"), pa.int32(), *[pa.decimal128(12, 2)] * 2, pa.bool_(), pa.bool_()]
+    names = [c.split()[0] for c in FOLD_SCHEMA.split(", ")]
+    table = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+    held = None  # movement, version, correction, valid from, state, quantity, cost
+    for batch in batches:
+        done = []
+        for movement, correction, requested, sets_state, new_state, new_quantity, new_cost, *loaded in zip(*(c.to_pylist() for c in batch.columns)):
+            if held is None or held[0] != movement:
+                if held is not None:
+                    done.append((*held[:4], None, *held[4:], True, False))
+                held = (movement, 0, None, None, *loaded)
+            state = new_state if sets_state else held[4]
+            quantity = held[5] if new_quantity is None else new_quantity
+            cost = held[6] if new_cost is None else new_cost
+            if quantity is not None and cost is not None:
+                cost = (quantity * cost).quantize(CENT, rounding=ROUND_HALF_UP)
+            if cost is not None and abs(cost) >= LIMIT:
+                done.append((movement, None, correction, requested, None, None, None, None, False, True))
                 continue
-            current = [mid, state, q, c, current[4] + 1]
-        if out:
-            yield pd.DataFrame(out, columns=["movement_id", "correction_id", "kind", "state_id", "quantity", "storage_cost", "applied"])
-    if current is not None:
-        yield pd.DataFrame(
-            [(current[0], None, "final", current[1], current[2], current[3], current[4])],
-            columns=["movement_id", "correction_id", "kind", "state_id", "quantity", "storage_cost", "applied"],
-        )
+            done.append((*held[:4], requested, *held[4:], False, False))
+            held = (movement, held[1] + 1, correction, requested, state, quantity, cost)
+        if done:
+            yield table(done)
+    if held is not None:
+        yield table([(*held[:4], None, *held[4:], True, False)])
 
 
 def fold_corrections(facts: DataFrame, corrections: DataFrame, states: DataFrame) -> DataFrame:
-    """Final values per corrected movement plus one row per refused correction."""
+    """All versions of each corrected movement, the loaded one being 0, plus one row per refused correction."""
     state_ref = states.select(F.col("key").alias("_skey"), F.col("state_id").alias("set_state_id"))
     resolved = corrections.withColumn("_skey", F.when(non_blank("set_state"), name_key("set_state"))).join(
         broadcast_if_small(state_ref), "_skey", "left"
     )
     start = facts.select("movement_id", "state_id", "quantity", "storage_cost")
-    touched = resolved.join(start, "movement_id")
-    ordered = touched.repartition("movement_id").sortWithinPartitions("movement_id", "requested_at", "correction_id")
+    ordered = resolved.join(start, "movement_id").repartition("movement_id").sortWithinPartitions("movement_id", "requested_at", "correction_id")
     return ordered.select(
-        "movement_id", "correction_id", "set_state", "set_state_id", "set_quantity", "set_storage_cost",
-        "state_id", "quantity", "storage_cost",
-    ).mapInPandas(_fold, FOLD_SCHEMA)
+        "movement_id", "correction_id", F.col("requested_at").cast("timestamp_ntz"), F.col("set_state").isNotNull(), "set_state_id",
+        "set_quantity", "set_storage_cost", "state_id", "quantity", "storage_cost",
+    ).mapInArrow(_fold, FOLD_SCHEMA)
 
 
 def apply_corrections(facts: DataFrame, corrections: DataFrame, states: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(new fact version, refused corrections)."""
-    folded = freeze(fold_corrections(facts, corrections, states))  # both results use it; it has a row per corrected movement
-    final = folded.where(F.col("kind") == "final").select(
-        "movement_id",
-        F.col("state_id").alias("_state_id"),
-        F.col("quantity").alias("_quantity"),
-        F.col("storage_cost").alias("_storage_cost"),
-        "applied",
-    )
-    refused = folded.where(F.col("kind") == "refused").select("correction_id", "movement_id")
-    joined = facts.join(final, "movement_id", "left")
+    folded = freeze(fold_corrections(facts, corrections, states))  # both results use it
+    changed = ["state_id", "quantity", "storage_cost"]
+    final = folded.where("last").select("movement_id", *[F.col(c).alias(f"_{c}") for c in changed], F.col("version").alias("applied"))
+    refused = folded.where("refused").select("correction_id", "movement_id")
     touched = F.col("applied").isNotNull()
-    updated = joined.select(
-        *[
-            F.when(touched, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) if c in ("state_id", "quantity", "storage_cost") else F.col(c)
-            for c in facts.columns
-        ],
+    updated = facts.join(final, "movement_id", "left").select(
+        *[F.when(touched, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) if c in changed else F.col(c) for c in facts.columns],
         F.coalesce(F.col("applied"), F.lit(0)).cast("int").alias("applied"),
     )
     return updated, refused
 
 
+def movement_versions(facts: DataFrame, corrections: DataFrame, states: DataFrame) -> DataFrame:
+    """Every version of every movement and when it held; facts without corrections have the loaded one alone."""
+    columns = ["movement_id", "version", "correction_id", "valid_from", "valid_to", "state_id", "quantity", "storage_cost"]
+    folded = freeze(fold_corrections(facts, corrections, states)).where("not refused").select(*columns)
+    never = F.lit(None).cast("timestamp_ntz")
+    loaded = facts.join(folded.where("version = 0").select("movement_id"), "movement_id", "left_anti").select(
+        "movement_id", F.lit(0).alias("version"), F.lit(None).cast("bigint").alias("correction_id"),
+        never.alias("valid_from"), never.alias("valid_to"), "state_id", "quantity", "storage_cost",
+    )
+    return folded.unionByName(loaded)
+
+
 def correct_fact(table: VersionedTable, refused: VersionedTable, corrections: DataFrame, states: DataFrame) -> None:
     """Write the table's next version with the corrections applied, and the refused ones to their own table."""
     updated, not_applied = apply_corrections(table.read(), corrections, states)

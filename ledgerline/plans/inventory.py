@@ -120,7 +120,7 @@ class InventoryModel:
     member_counts: dict
     spellings: DataFrame
     spelling_counts: dict
-    typed: DataFrame
+    typed: DataFrame | None = None
     _classified: DataFrame | None = field(default=None, repr=False)
     stored_fact: DataFrame | None = field(default=None, repr=False)
 
@@ -199,6 +199,17 @@ class InventoryModel:
     def dim_state(self) -> DataFrame:
         return self.states.select("state_id", "name")
 
+    def _lookup(self, dim: str, spelling: str) -> DataFrame:
+        table = self.spellings.where(F.col("dim") == dim).select(
+            F.col("spelling").alias(spelling), F.col("member_id").alias(f"{dim}_id")
+        )
+        return broadcast_if_small(table, self.spelling_counts.get(dim, 0))
+
+    def classify(self, staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Staged rows typed and looked up among this model's members, see ``classify_rows``."""
+        lookups = [self._lookup(dim, column) for dim, column in (("warehouse", "wh"), ("product", "prod"), ("state", "st"))]
+        return classify_rows(staged, *lookups, keep=keep)
+
     def valid_rows(self) -> DataFrame:
         """Rows that pass every test, before one row per id is chosen."""
         return self.typed.where(F.col("reason").isNull())
@@ -220,9 +231,16 @@ class InventoryModel:
         shuffle, so each map task sends at most one row per id; an id that
         holds a large share of the rows costs no more than any other.
         """
-        first = Window.partitionBy("movement_id").orderBy("order_key")
-        ranked = self.valid_rows().withColumn("_rank", F.row_number().over(first))
-        return ranked.where(F.col("_rank") == 1).select(*FACT_COLUMNS)
+        return first_rows(self.valid_rows()).select(*FACT_COLUMNS)
+
+    def facts_by_own_category(self) -> DataFrame:
+        """The same facts, each with the product of its own staged category where it names one."""
+        rows = self.staged.withColumn("pair", F.struct("prod", "cat"))
+        facts = first_rows(self.classify(rows, keep=["pair"]).where(F.col("reason").isNull()))
+        pairs = self.product_spellings.where(non_blank("prod") & non_blank("cat")).select("prod", "cat").distinct()
+        same = (name_key("prod") == F.col("key")) & (name_key("cat") == F.col("category_key"))
+        members = freeze(pairs.join(self.products, same).select(F.struct("prod", "cat").alias("pair"), F.col("product_id").alias("own_id")))
+        return facts.join(broadcast_if_small(members), "pair", "left").withColumn("product_id", F.coalesce("own_id", "product_id")).select(*FACT_COLUMNS)
 
     def rejects(self) -> DataFrame:
         """Staged rows that did not load, each with the first failing test."""
@@ -248,6 +266,12 @@ def with_stored_keys(members: DataFrame, keys: DataFrame) -> DataFrame:
     return found.where(F.col("member_id").isNotNull()).unionByName(numbered.drop("_last"))
 
 
+def first_rows(valid: DataFrame) -> DataFrame:
+    """The first of the valid rows of each movement id in source order."""
+    first = Window.partitionBy("movement_id").orderBy("order_key")
+    return valid.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def build_members(stats: DataFrame, keys: DataFrame | None = None):
     """All five dimensions from the spelling statistics, numbered in one pass.
 
@@ -354,28 +378,16 @@ def build_model(rows: DataFrame, strict: bool = False, keys: DataFrame | None =
             raise DimensionConflictError(f"dimension conflict: {bad}")
     spellings, spelling_counts = build_spellings(members, wp, pcf, st)
 
-    def lookup(dim: str, col: str, id_name: str) -> DataFrame:
-        table = spellings.where(F.col("dim") == dim).select(
-            F.col("spelling").alias(col), F.col("member_id").alias(id_name)
-        )
-        return broadcast_if_small(table, spelling_counts.get(dim, 0))
-
-    typed = classify_rows(
-        staged,
-        lookup("warehouse", "wh", "warehouse_id"),
-        lookup("product", "prod", "product_id"),
-        lookup("state", "st", "state_id"),
-        keep=["received_at"],
-    )
-    return InventoryModel(
+    model = InventoryModel(
         staged=staged,
         stats=stats,
         members=members,
         member_counts=member_counts,
         spellings=spellings,
         spelling_counts=spelling_counts,
-        typed=typed,
     )
+    model.typed = model.classify(staged, keep=["received_at"])
+    return model
 
 
 def classify_rows(

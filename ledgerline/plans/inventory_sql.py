@@ -8,7 +8,7 @@ which equals the case- and accent-blind collation on the names these tables
 hold.
 """
 
-from ledgerline.schemas import MOVEMENT_WIDTHS
+from ledgerline.schemas import GEOGRAPHY_WIDTHS, MOVEMENT_WIDTHS
 
 # Shared steps: source order, trimmed spellings, dimensions, typed rows,
 # classification with reject reasons, and the fact.
@@ -474,3 +474,71 @@ pr AS (
 SELECT f.movement_id, f.moved_at, wh.warehouse, wh.province, pr.product, pr.category, pr.perishable, s.kept AS state,
     f.quantity, f.storage_cost, f.expires_at
 FROM fact_movement f JOIN wh USING (warehouse_id) JOIN pr USING (product_id) LEFT JOIN kept s ON s.dim = 's' AND s.id = f.state_id"""
+
+EXACT_PRODUCT_SQL = INVENTORY_CTES + """
+SELECT f.movement_id, f.moved_at, w.name AS warehouse, w.province, p.name AS product, p.category, p.perishable, s.name AS state,
+    f.quantity, f.storage_cost, f.expires_at
+FROM classified f
+JOIN staged r USING (source_file, line_no)
+JOIN dim_warehouse w USING (warehouse_id)
+LEFT JOIN dim_product own ON own.k = lower(strip_accents(r.prod)) AND own.ck = lower(strip_accents(r.cat))
+JOIN dim_product p ON p.product_id = coalesce(own.product_id, f.product_id)
+LEFT JOIN dim_state s USING (state_id)
+WHERE f.reason IS NULL"""
+
+STOCK_SQL = INVENTORY_CTES + """
+, moved AS (SELECT *, lower(strip_accents(state)) AS s FROM movements),
+issued AS (
+    SELECT warehouse, product, category, greatest(coalesce(sum(CASE WHEN s IN ('vendido', 'danado', 'vencido') THEN quantity
+        WHEN s = 'recibido' AND quantity < 0 THEN -quantity END), 0), 0) AS n
+    FROM moved GROUP BY ALL
+),
+lots AS (
+    SELECT *, sum(quantity) OVER (PARTITION BY warehouse, product, category ORDER BY expires_at NULLS LAST, moved_at, movement_id
+        ROWS UNBOUNDED PRECEDING) AS so_far
+    FROM moved WHERE s = 'recibido' AND quantity > 0
+)
+SELECT movement_id, warehouse, product, category, expires_at, quantity AS received, least(quantity, so_far - n) AS units_left
+FROM lots JOIN issued USING (warehouse, product, category) WHERE so_far > n"""
+
+COMPLETENESS_SQL = INVENTORY_CTES + """
+, facts AS (
+    SELECT CAST(date_trunc('month', c.moved_at) AS DATE) AS month, s.received_at AS arrived,
+        round(coalesce(c.quantity, 0) * coalesce(c.storage_cost, 0), 2) AS cost
+    FROM classified c JOIN staged s USING (source_file, line_no) WHERE c.reason IS NULL
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY arrived) AS n, count(*) OVER (PARTITION BY month) AS whole FROM facts)
+SELECT month, count(*) AS movements, count(*) FILTER (arrived >= month + INTERVAL 1 MONTH) AS late_movements,
+    coalesce(sum(cost) FILTER (arrived >= month + INTERVAL 1 MONTH), 0) AS late_cost,
+    min(arrived) FILTER (n * 100 >= whole * 99) AS settled_at, max(arrived) AS complete_at
+FROM ranked GROUP BY month"""
+
+RESENT_FILES_SQL = """
+WITH files AS (
+    SELECT source_file, count(*) AS file_rows, row_number() OVER (ORDER BY min(received_at), source_file) AS f FROM movement_rows GROUP BY 1
+),
+held AS (SELECT f, source_file, file_rows, struct_pack(""" + ", ".join(f"{c} := {c}" for c in MOVEMENT_WIDTHS) + """) AS r FROM movement_rows JOIN files USING (source_file)),
+first AS (SELECT r, min(f) AS f FROM held GROUP BY r)
+SELECT h.source_file, a.source_file AS first_file, count(*) AS repeated_rows, h.file_rows
+FROM held h JOIN first ON first.r IS NOT DISTINCT FROM h.r JOIN files a ON a.f = first.f
+WHERE first.f < h.f GROUP BY ALL"""
+
+PROFILE_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) FILTER ({c} IS NULL) AS nulls, count(*) FILTER (trim({c}, ' ') = '') AS blanks,
+    coalesce(max(length({c})), 0) AS longest, count(DISTINCT {c}) FILTER (trim({c}, ' ') <> '') AS spellings,
+    count(DISTINCT lower(strip_accents(trim({c}, ' ')))) FILTER (trim({c}, ' ') <> '') AS members,
+    (SELECT {c} FROM {table} WHERE trim({c}, ' ') <> '' GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS most_common,
+    coalesce((SELECT count(*) FROM {table} WHERE trim({c}, ' ') <> '' GROUP BY {c} ORDER BY 1 DESC LIMIT 1), 0) AS most_common_rows
+FROM {table}"""
+    for table, columns in (("movement_rows", MOVEMENT_WIDTHS), ("geo_rows", GEOGRAPHY_WIDTHS))
+    for c in columns
+)
+
+PUBLISHED_MOVEMENTS_SQL = MOVEMENT_REPORT_SQL.replace("FROM movement_rows m", "FROM movement_rows m WHERE received_at < '2025-07-01'")
+
+CHANGES_SQL = f"""
+SELECT movement_id, CASE WHEN o.movement_id IS NULL THEN 'insert' WHEN n.movement_id IS NULL THEN 'delete' ELSE 'update' END AS change,
+    n.moved_at, n.warehouse, n.province, n.product, n.category, n.perishable, n.state, n.quantity, n.storage_cost, n.expires_at
+FROM ({PUBLISHED_MOVEMENTS_SQL}) o FULL JOIN ({REMAINING_MOVEMENTS_SQL}) n USING (movement_id)
+WHERE o IS DISTINCT FROM n"""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import name_key
-from ledgerline.plans.corrections import apply_corrections
+from ledgerline.plans.corrections import apply_corrections, movement_versions
 from ledgerline.plans.loads import append_checked, expiry_violations
 from ledgerline.plans import summary
 from ledgerline.sources.store import TableSet, VersionedTable
@@ -67,6 +67,25 @@ def test_fold_matches_replay(spark):
     assert [r.correction_id for r in refused.collect()] == [7]
 
 
+def test_versions_of_movements(spark):
+    """Each applied correction ends the version before it; refused and unknown ones make none."""
+    facts, corrections = spark.createDataFrame(FACTS, FACT_DDL), spark.createDataFrame(CORRECTIONS, CORRECTION_DDL)
+    states = spark.createDataFrame(list(STATES.items()), "name string, state_id int").select(name_key("name").alias("key"), "state_id", "name")
+    found = {}
+    for r in movement_versions(facts, corrections, states).orderBy("movement_id", "version").collect():
+        found.setdefault(r.movement_id, []).append(r)
+    assert set(found) == {1, 2, 3}
+    hour = dt.timedelta(hours=1)
+    assert [(r.version, r.correction_id, r.valid_from, r.valid_to) for r in found[1]] == [
+        (0, None, None, T - hour), (1, 8, T - hour, T), (2, 1, T, T), (3, 2, T, None),
+    ]
+    assert [r.storage_cost for r in found[1]] == [Decimal("1.25"), Decimal("2.50"), Decimal("5.00"), Decimal("10.00")]
+    assert [r.correction_id for r in found[3]] == [None, 5, 6] and found[3][-1].valid_to is None
+    for movement, values in replay().items():
+        last = found[movement][-1]
+        assert (last.state_id, last.quantity, last.storage_cost, last.version) == values
+
+
 def test_refused_append_leaves_table(spark, scratch):
     table, refused = VersionedTable(spark, f"{scratch}/facts"), VersionedTable(spark, f"{scratch}/refused")
     base = spark.createDataFrame(

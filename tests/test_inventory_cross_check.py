@@ -58,6 +58,11 @@ CASES = {
     "product_abc_classes": (C.product_abc_classes, Q.PRODUCT_CLASSES_SQL),
     "ignored_resends": (C.ignored_resends, Q.IGNORED_RESENDS_SQL),
     "monthly_summary_audit": (C.monthly_summary_audit, Q.SUMMARY_AUDIT_SQL),
+    "movements_exact_product": (C.movements_exact_product, Q.EXACT_PRODUCT_SQL),
+    "stock_by_lot": (C.stock_by_lot, Q.STOCK_SQL),
+    "month_completeness": (C.month_completeness, Q.COMPLETENESS_SQL),
+    "resent_files": (C.resent_files, Q.RESENT_FILES_SQL),
+    "staging_profile": (C.staging_profile, Q.PROFILE_SQL),
 }
 
 ORDERED = {

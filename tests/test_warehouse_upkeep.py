@@ -89,7 +89,7 @@ def test_twins_merge_level_by_level(spark, scratch):
     assert merge_twins(store) == version
 
 
-@pytest.mark.parametrize("job, sql", [("withdraw_files", Q.REMAINING_MOVEMENTS_SQL), ("merge_twin_members", Q.MERGED_MEMBERS_SQL)])
+@pytest.mark.parametrize("job, sql", [("withdraw_files", Q.REMAINING_MOVEMENTS_SQL), ("merge_twin_members", Q.MERGED_MEMBERS_SQL), ("publish_changes", Q.CHANGES_SQL)])
 def test_jobs_match_sql(spark, data_root, job, sql):
     folder = f"{data_root}/sf0.001"
     assert_same(rows_of(getattr(C, job)(spark, folder)), sql_rows(duck(folder), sql))
