@@ -11,7 +11,8 @@ batches of new files to ``foreachBatch``. The result is the same as if files cam
    product-category pair a second flag, and ``expiry_before_movement``);
 3. keeps rows whose warehouse or product is no member yet, and tests them again with the next batch;
 4. adds one fact for every movement id not stored yet: the row that could load
-   at the earliest file, then the first in source order;
+   at the earliest file, then the first in source order; of the stored ids it
+   reads only the folders in which its own can be;
 5. adds the batch's facts to the totals per category.
 
 Every batch writes its own part of each table, once: a part that is complete is
@@ -24,7 +25,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.measures import summed_cost
@@ -46,6 +47,11 @@ TABLES = {
     "category_totals": "category string, movements bigint, units decimal(22,2), total_cost decimal(24,2)",
 }
 
+# Facts lie in one folder for each so many movement ids, so a batch need not read the ids of all others.
+IDS_PER_FOLDER = 1 << 20
+# A batch with ids in more folders than this reads them all.
+MOST_FOLDERS = 1000
+
 
 @dataclass
 class IngestStore:
@@ -60,7 +66,11 @@ class IngestStore:
         folders = [status.getPath().getParent() for status in fs.globStatus(pattern) or []]
         return {int(f.getParent().getName().removeprefix("batch-")): f.toString() for f in folders}
 
-    def _read(self, name: str, folders: list[str]) -> DataFrame:
+    def _read(self, name: str, folders: list[str], ids: set[int] | None = None) -> DataFrame:
+        """The rows in some parts; of facts only those in the folders of ``ids``, if given."""
+        if name == "fact_movement":
+            found = [s.getPath() for f in folders for s in _fs(self.spark, f)[0].globStatus(_fs(self.spark, f"{f}/ids=*")[1])]
+            folders = [p.toString() for p in found if ids is None or int(p.getName().removeprefix("ids=")) in ids]
         if not folders:
             return self.spark.createDataFrame([], TABLES[name])
         return self.spark.read.schema(TABLES[name]).parquet(*folders)
@@ -74,7 +84,11 @@ class IngestStore:
         if batch_id not in self.parts(name):
             schema = self.spark.createDataFrame([], TABLES[name]).schema
             folder = f"{self.root.rstrip('/')}/{name}/batch-{batch_id:09d}/try-{uuid.uuid4().hex}"
-            rows.select(*schema.names).to(schema).write.parquet(folder)
+            part = rows.select(*schema.names).to(schema)
+            if name == "fact_movement":
+                part.withColumn("ids", ids_folder()).write.partitionBy("ids").parquet(folder)
+            else:
+                part.write.parquet(folder)
         return self._read(name, [self.parts(name)[batch_id]])
 
     def waiting(self, before: int | None = None) -> DataFrame:
@@ -82,6 +96,12 @@ class IngestStore:
         found = {b: f for b, f in self.parts("waiting").items() if before is None or b < before}
         return self._read("waiting", [found[max(found)]] if found else [])
 
+    def known_ids(self, movements: DataFrame, before: int) -> DataFrame:
+        """Stored movement ids, from no other folders than those in which the ids of ``movements`` can be."""
+        ids = {r[0] for r in movements.select(ids_folder()).distinct().limit(MOST_FOLDERS + 1).collect()}
+        parts = [f for b, f in self.parts("fact_movement").items() if b < before]
+        return self._read("fact_movement", parts, ids if len(ids) <= MOST_FOLDERS else None).select("movement_id")
+
     def facts(self) -> DataFrame:
         return self.read("fact_movement").select(*FACT_COLUMNS)
 
@@ -118,6 +138,10 @@ class IngestStore:
         )
 
 
+def ids_folder() -> Column:
+    return F.floor(F.col("movement_id") / IDS_PER_FOLDER).cast("bigint")
+
+
 def new_members(stored: DataFrame, found: DataFrame, batch_id: int) -> DataFrame:
     """The members of a batch that are not stored, numbered after each dimension's maximum."""
     same = (
@@ -221,8 +245,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, store: IngestStore) -> None:
     valid = judged.where(F.col("reason").isNull())
     first = F.min_by(F.struct(*FACT_COLUMNS[1:], "first_batch", "order_key"), F.struct("loads_at", "first_batch", "order_key"))
     winners = valid.groupBy("movement_id").agg(first.alias("fact")).select("movement_id", "fact.*")
-    stored_ids = store.read("fact_movement", batch_id).select("movement_id")
-    facts = store.put("fact_movement", batch_id, winners.join(stored_ids, "movement_id", "left_anti"))
+    facts = store.put("fact_movement", batch_id, winners.join(store.known_ids(valid, batch_id), "movement_id", "left_anti"))
 
     repeated = valid.join(facts.select("movement_id", "first_batch", "order_key"), ["movement_id", "first_batch", "order_key"], "left_anti")
     aside = judged.where(F.col("reason") != "waiting").unionByName(repeated.withColumn("reason", F.lit("duplicate")))

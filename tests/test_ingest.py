@@ -87,3 +87,14 @@ def test_a_stop_after_any_write_loses_and_repeats_nothing(spark, scratch):
     store.stop_after = ""
     ingest_batch(frame(spark, 2, 3), 1, store)
     check(store)
+
+
+def test_a_batch_reads_only_ids_that_it_can_meet(spark, scratch):
+    store = IngestStore(spark, f"{scratch}/store")
+    ingest_batch(frame(spark, 1), 0, store)
+    far = line(2, 2, str(5 << 20), "North", "A", "Nail", "Iron")
+    ingest_batch(spark.createDataFrame([far], MOVEMENT_STAGING_DDL), 1, store)
+    ids = lambda *values: spark.createDataFrame([(v,) for v in values], "movement_id long")
+    assert [r[0] for r in store.known_ids(ids(5 << 20, (5 << 20) + 9), 2).collect()] == [5 << 20]
+    assert sorted(r[0] for r in store.known_ids(ids(2, (5 << 20) + 9), 2).collect()) == [1, 5 << 20]
+    assert store.known_ids(ids(9 << 20), 2).count() == 0
