@@ -28,11 +28,8 @@ def vote(fault: Column, fine: Column) -> Column:
     return F.when(fault, 1).when(fine, 0).cast("int")
 
 
-def votes(text: Column, junk_label: Column, toxic_label: Column) -> Column:
-    """What every labeller says of a text: (junk, toxic), an array of votes each.
-
-    The last labeller of either is a person's label, which most texts lack.
-    """
+def votes(text: Column) -> Column:
+    """What every labeller says of a text: (junk, toxic), an array of votes each."""
 
     def of(t: Column) -> Column:
         words = split_words(t)
@@ -52,7 +49,6 @@ def votes(text: Column, junk_label: Column, toxic_label: Column) -> Column:
                     vote(capitals > 0.3, capitals < 0.1),
                     vote((n >= 20) & (variety < 0.2), variety > 0.35),
                     vote(F.size(w) < 5, F.size(w) >= 20),
-                    junk_label.cast("int"),
                 ).alias("junk"),
             )
 
@@ -61,7 +57,7 @@ def votes(text: Column, junk_label: Column, toxic_label: Column) -> Column:
 
         # The lists are English; of other texts only a person can say that they are fine.
         english = t.rlike(r"(?i)\b(the|and|of)\b.*\b(the|and|of)\b")
-        toxic = F.array(*[vote(names_any(x), english) for x in (INSULTS, SLURS_OF_WORTH)], toxic_label.cast("int"))
+        toxic = F.array(*[vote(names_any(x), english) for x in (INSULTS, SLURS_OF_WORTH)])
         return F.struct(bound(words, of_words)["junk"].alias("junk"), toxic.alias("toxic"))
 
     return bound(F.coalesce(text, F.lit("")), of)
@@ -134,14 +130,13 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.filter(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias("labelled_id")).agg(
         F.max(1 - F.col("quality")).alias("junk_label"), F.max("toxic").alias("toxic_label")
     )
+    # The labellers vote in the scan, so only ids and votes meet the labels, never texts. A person's label is the last
+    # vote of either kind; most texts lack it.
+    heuristic = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("rank"), votes(F.col("text")).alias("votes"))
+    with_label = lambda fault: F.concat(f"votes.{fault}", F.array(F.col(f"{fault}_label").cast("int"))).alias(fault)
     voted = stored(
-        docs.select("doc_id", "text")
-        .join(known, F.col("doc_id") == F.col("labelled_id"), "left")
-        .select(
-            "doc_id",
-            F.xxhash64("doc_id", "text").alias("rank"),
-            F.col("labelled_id").isNotNull().alias("labelled"),
-            votes(F.col("text"), F.col("junk_label"), F.col("toxic_label")).alias("votes"),
+        heuristic.join(known, F.col("doc_id") == F.col("labelled_id"), "left").select(
+            "doc_id", "rank", F.col("labelled_id").isNotNull().alias("labelled"), F.struct(with_label("junk"), with_label("toxic")).alias("votes")
         )
     )
     model = {
