@@ -103,6 +103,7 @@ def packed_windows(texts: DataFrame, late: np.ndarray, n_buckets: int) -> DataFr
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        zstd = pa.Codec("zstd", compression_level=3)
         for chunk in chunks(batches):
             order = chunk.sequences()
             if len(late):
@@ -136,7 +137,7 @@ def packed_windows(texts: DataFrame, late: np.ndarray, n_buckets: int) -> DataFr
                 for a, b in zip(edges, edges[1:]):
                     text = b"".join([chunk.text[i:j] for i, j in zip(left[a:b], right[a:b])])
                     of = owner[begin[a:b]]
-                    rows.append((bucket[a], chunk.ids[of], chunk.prints[of], inside[begin[a:b]], words[a:b], pa.compress(text, "zstd", asbytes=True), len(text)))
+                    rows.append((bucket[a], chunk.ids[of], chunk.prints[of], inside[begin[a:b]], words[a:b], zstd.compress(text, asbytes=True), len(text)))
             kinds = [pa.int32(), pa.list_(pa.int64()), *[pa.list_(pa.int32())] * 3, pa.binary(), pa.int32()]
             names = [c.split()[0] for c in PACKED.split(", ")]
             if rows:
