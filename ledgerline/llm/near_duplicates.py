@@ -17,8 +17,8 @@ from ledgerline.llm.storage import stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-# Sketch entries, and how many must agree for two texts to meet.
-ENTRIES, ENTRIES_PER_BAND = 32, 2
+# Sketch entries, and how many must agree for two texts to meet. Each entry already stands for two shingles.
+ENTRIES, ENTRIES_PER_BAND = 16, 1
 # Leaders that a bucket tries one after the other before its remaining texts are compared by their rarest shingles.
 LEADER_TURNS = 3
 # Shingles whose frequency orders them; a longer list only makes fewer pairs to compare.
@@ -41,11 +41,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(text: bytes) -> np.ndarray:
-    """Hashes of all five-word shingles in text order, the second and later of equal ones told apart.
-
-    Words stand between white space. A text of fewer words, but not none, is one shingle.
-    """
+def word_hashes(text: bytes) -> np.ndarray:
+    """A hash for each word; words stand between white space."""
     data = np.frombuffer(text, np.uint8)
     letters = np.r_[False, (data != 32) & ((data < 9) | (data > 13)), False]
     edges = np.flatnonzero(letters[1:] != letters[:-1])
@@ -57,7 +54,20 @@ def shingles(text: bytes) -> np.ndarray:
     values = np.zeros(len(data), np.uint64)
     values[starts[0] :] = BYTE_VALUES[data[starts[0] :]] * PLACE_FACTORS[(np.arange(starts[0], len(data)) - word_of) & 1023]
     np.cumsum(values, out=sums[1:])
-    words = mixed(sums[ends] - sums[starts])
+    return mixed(sums[ends] - sums[starts])
+
+
+def shingles(text: bytes) -> np.ndarray:
+    return shingles_of(word_hashes(text))
+
+
+def shingles_of(words: np.ndarray) -> np.ndarray:
+    """Hashes of all five-word shingles in text order, the second and later of equal ones told apart.
+
+    A text of fewer words, but not none, is one shingle.
+    """
+    if not len(words):
+        return words
     width = min(SHINGLE_WORDS, len(words))
     n = len(words) - width + 1
     found = np.zeros(n, np.uint64)
@@ -87,27 +97,51 @@ def order_sketch(found: np.ndarray) -> np.ndarray:
     return mixed(found[places[:, 0]] * np.uint64(3) + found[places[:, 1]])
 
 
+def longest_rise(places: np.ndarray) -> np.ndarray:
+    """Which of some different numbers make up a longest rising sequence."""
+    if (np.diff(places) > 0).all():
+        return np.arange(len(places))
+    ends: list[int] = []
+    last: list[int] = []
+    before = np.full(len(places), -1)
+    for i, place in enumerate(places.tolist()):
+        at = bisect_left(ends, place)
+        ends[at : at + 1], last[at : at + 1] = [place], [i]
+        before[i] = last[at - 1] if at else -1
+    chosen, i = [], last[-1]
+    while i >= 0:
+        chosen.append(i)
+        i = before[i]
+    return np.array(chosen[::-1])
+
+
 def aligned(a: np.ndarray, b: np.ndarray, least: float = MIN_SIMILARITY) -> float:
-    """Shingles that two texts share in the same order, as a part of all their different shingles.
+    """Words (as hashes) that two texts share in the same order, as a part of all their different words.
 
-    Equal shingles further from the diagonal than ``least`` allows are left out. As no shingle occurs twice in a
-    list, the best alignment is the longest rising sequence of places.
+    Equal shingles anchor the alignment; those further from the diagonal than ``least`` allows are left out. As no
+    shingle occurs twice in a text, the best anchors are the longest rising sequence of places. From each run of anchors
+    words are compared one by one along its diagonal, back to the run before it, so a changed word costs only itself.
     """
-    if not len(a) or not len(b):
-        return float(len(a) == len(b))
-    _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    band = (len(a) + len(b)) * (1 - least) / (1 + least) + 1
-    near = np.abs(in_a - in_b) <= band
+    if min(len(a), len(b)) < SHINGLE_WORDS:
+        return float(np.array_equal(a, b))
+    _, in_a, in_b = np.intersect1d(shingles_of(a), shingles_of(b), assume_unique=True, return_indices=True)
+    near = np.abs(in_a - in_b) <= (len(a) + len(b)) * (1 - least) / (1 + least) + 1
     in_a, in_b = in_a[near], in_b[near]
-    places = in_b[np.argsort(in_a)]
-    if len(places) and (np.diff(places) < 0).any():
-        ends: list[int] = []
-        for p in places.tolist():
-            at = bisect_left(ends, p)
-            ends[at : at + 1] = [p]
-        common = len(ends)
-    else:
-        common = len(places)
+    if not len(in_a):
+        return 0.0
+    order = np.argsort(in_a)
+    rise = order[longest_rise(in_b[order])]
+    in_a, in_b = in_a[rise], in_b[rise]
+    turns = np.flatnonzero(np.diff(in_a - in_b)) + 1
+    common = done_a = done_b = 0
+    for first, last in zip([0, *turns.tolist()], [*(turns - 1).tolist(), len(in_a) - 1]):
+        begin = max(done_a - int(in_a[first]), done_b - int(in_b[first]))
+        size = int(in_a[last] - in_a[first]) + SHINGLE_WORDS
+        if last == len(in_a) - 1:
+            size = min(len(a) - int(in_a[first]), len(b) - int(in_b[first]))
+        if begin < size:
+            done_a, done_b = int(in_a[first]) + size, int(in_b[first]) + size
+            common += int((a[in_a[first] + begin : done_a] == b[in_b[first] + begin : done_b]).sum())
     return common / (len(a) + len(b) - common)
 
 
@@ -144,7 +178,7 @@ def compared(texts: DataFrame, pairs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("double")
     def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([aligned(shingles(x.encode()), shingles(y.encode())) for x, y in zip(left, right)], dtype="float64")
+        return pd.Series([aligned(word_hashes(x.encode()), word_hashes(y.encode())) for x, y in zip(left, right)], dtype="float64")
 
     both = pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
     return stored(both.select("a", "b", similarity("text_a", "text_b").alias("similarity")))
@@ -232,7 +266,7 @@ def similar_pairs(texts: DataFrame) -> DataFrame:
     of copies makes one comparison for each member; the order that picks the first leaders is the same for all bands, so
     the members mostly meet the same leader again. Where that leaves a bucket in several parts, other leaders
     join most of them. In buckets that still have parts, any two texts may be alike: all that are not yet
-    connected are compared if their rarest shingles allow it.
+    connected are compared if their rarest shingles show that they can share MIN_SIMILARITY of their shingles.
     """
     members = bucket_rows(texts).distinct().withColumn("root", F.col("digest"))
     tried = None
