@@ -40,7 +40,8 @@ ROWS = [
 def test_withdrawal_equals_build_without_the_files(spark, scratch, gone):
     rows = staged(spark, ROWS)
     store, fresh = TableSet(spark, f"{scratch}/old"), TableSet(spark, f"{scratch}/new")
-    first = build(store, rows)
+    build(store, rows)
+    first = store.current_version()
     for name in gone:
         version = withdraw(store, rows, spark.createDataFrame([(name,), ("never delivered",)], "source_file string"))
     build(fresh, staged(spark, [r for r in ROWS if r[0] not in gone]))
