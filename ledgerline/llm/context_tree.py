@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from math import log, pi
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,10 @@ FREQUENT_GRAMS = 300_000
 # Ends every text; no UTF-8 text holds this byte.
 END = 0xFF
 PIECE = 1 << 21
+# Last bytes of a context by which longer ones are dealt to tasks, and how many grams a task takes at a time.
+NEAR = 3
+BUCKET_GRAMS = 100_000
+LOG_TWO, LOG_PI, LOG_TWO_PI = log(2), log(pi), log(2 * pi)
 
 
 def byte_stream(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,53 +82,118 @@ def add_counts(keys: np.ndarray, totals: np.ndarray, more: np.ndarray, counts: n
     return every[cuts], np.add.reduceat(each, cuts) if len(cuts) else each
 
 
-def log_gamma(x: Column) -> Column:
-    """Logarithm of the gamma function for x >= 0.5, by Stirling's series after a shift."""
+def log_gamma(x, log):
+    """Logarithm of the gamma function for x >= 0.5, by Stirling's series after a shift; ``log`` suits columns or arrays."""
     shifted = x + 6
     product = x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5)
     series = 1 / (12 * shifted) - 1 / (360 * shifted * shifted * shifted) + 1 / (1260 * shifted * shifted * shifted * shifted * shifted)
-    return (shifted - 0.5) * F.log(shifted) - shifted + 0.5 * log(2 * pi) + series - F.log(product)
+    return (shifted - 0.5) * log(shifted) - shifted + 0.5 * LOG_TWO_PI + series - log(product)
 
 
-def block_probability(zeros: Column, ones: Column) -> Column:
+def block_probability(zeros, ones, log):
     """Log probability that the Krichevsky-Trofimov estimator gives to a sequence with these counts."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - log(pi)
+    return log_gamma(zeros + 0.5, log) + log_gamma(ones + 0.5, log) - log_gamma(zeros + ones + 1.0, log) - LOG_PI
 
 
-def choices(grams: DataFrame) -> DataFrame:
-    """The eight binary choices that make up the last byte of each gram: (gram, n, node, one).
+class Level(NamedTuple):
+    """One of the eight choices of a byte in all contexts of one length, in order of ``nodes``.
 
-    ``node`` is the context, and lowest the bits of the byte already chosen behind a leading 1.
+    A node has the last bytes of the context on top, then the bits of the byte already chosen behind a leading 1, then
+    the bytes further back. ``of`` says which node each node of the next longer contexts (of the longest: each gram) belongs to.
     """
-    byte = F.col("gram").bitwiseAND(255)
-    context = F.col("gram") - byte
-    each = [
-        F.struct((context + (1 << k) + F.shiftright(byte, 8 - k)).alias("node"), (F.shiftright(byte, 7 - k).bitwiseAND(1) == 1).alias("one"))
-        for k in range(8)
-    ]
-    return grams.select("gram", "n", F.explode(F.array(*each)).alias("c")).select("gram", "n", "c.*")
+
+    nodes: np.ndarray
+    of: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    own: np.ndarray
+    weighted: np.ndarray
+
+
+def long_levels(grams: np.ndarray, n: np.ndarray, k: int, depth: int) -> tuple[np.ndarray, list[Level]]:
+    """Choice ``k`` in the contexts of ``depth`` bytes and fewer, down to NEAR: what each explains alone and with its extensions.
+
+    Also returns the order of grams that the longest contexts refer to. It puts the nodes of every length side by side.
+    """
+    nodes = grams & ((1 << 8 * (NEAR + 1)) - 256) | (1 << k) + ((grams & 255) >> (8 - k))
+    for d in range(NEAR, depth):
+        nodes = nodes << 8 | (grams >> 8 * (d + 1)) & 255
+    order = np.argsort(nodes)
+    nodes, n = nodes[order], n[order].astype(float)
+    ones = n * ((grams[order] >> (7 - k)) & 1)
+    zeros = n - ones
+    levels: list[Level] = []
+    for d in range(depth, NEAR - 1, -1):
+        new = np.r_[True, nodes[1:] != nodes[:-1]]
+        starts = np.flatnonzero(new)
+        nodes, zeros, ones = nodes[starts], np.add.reduceat(zeros, starts), np.add.reduceat(ones, starts)
+        own = weighted = block_probability(zeros, ones, np.log)
+        if levels:
+            weighted = np.logaddexp(own, np.add.reduceat(levels[-1].weighted, starts)) - LOG_TWO
+        levels.append(Level(nodes, np.cumsum(new) - 1, zeros, ones, own, weighted))
+        nodes = nodes >> 8
+    return order, levels
+
+
+def near_level(table: pa.Table, depth: int) -> pa.Table:
+    """The nodes of NEAR bytes over the grams (gram, n) of whole such contexts."""
+    grams, n = table["gram"].to_numpy().astype(np.uint64), table["n"].to_numpy()
+    last = [long_levels(grams, n, k, depth)[1][-1] for k in range(8)]
+    columns = [np.concatenate([getattr(x, name) for x in last]) for name in ("nodes", "zeros", "ones", "own", "weighted")]
+    return pa.table([columns[0].astype(np.int64), *columns[1:]], ["node", "zeros", "ones", "own", "weighted"])
+
+
+def finished_grams(table: pa.Table, above: pa.Table, depth: int) -> pa.Table:
+    """The probability of each gram, given what the contexts of up to NEAR bytes (``above``) settled."""
+    grams, n = table["gram"].to_numpy().astype(np.uint64), table["n"].to_numpy()
+    above = above.sort_by("node")
+    nodes = above["node"].to_numpy().astype(np.uint64)
+    total = np.zeros(len(grams))
+    for k in range(8):
+        order, levels = long_levels(grams, n, k, depth)
+        at = np.searchsorted(nodes, levels[-1].nodes)
+        settled, still_open, chance = (above[x].to_numpy()[at] for x in ("settled", "open", "chance"))
+        for level, shorter in zip(levels[-2::-1], levels[:0:-1]):
+            settled, still_open, chance = settled[shorter.of], still_open[shorter.of], chance[shorter.of]
+            seen = level.zeros + level.ones
+            estimate = (level.ones + 0.5) / (seen + 1)
+            stop = 1.0 if level is levels[0] else np.exp(np.minimum(level.own - LOG_TWO - level.weighted, 0))
+            # Where nothing was seen, the shorter contexts decide.
+            settled = np.where(seen > 0, settled + still_open * stop * estimate, settled)
+            still_open = np.where(seen > 0, still_open * (1 - stop), still_open)
+            chance = np.where(seen > 0, settled + still_open * estimate, chance)
+        chance = np.clip(chance, 1e-12, 1 - 1e-12)[levels[0].of]
+        total[order] += np.log10(np.where((grams[order] >> (7 - k)) & 1 == 1, chance, 1 - chance))
+    return pa.table([table["gram"], table["n"], pa.array(total)], ["gram", "n", "log_probability"])
 
 
 def gram_probabilities(training: DataFrame, others: DataFrame, depth: int = DEPTH) -> DataFrame:
     """Log10 probability of each byte after its context, for all that occur in any text: (gram, n, log_probability).
 
     Only ``training`` counts in ``n`` and in the model. A byte is eight binary choices. For each, every
-    context of up to ``depth`` bytes holds the zeros and ones seen so far; all depths are mixed by how well
+    context of up to ``depth`` bytes (more than NEAR) holds the zeros and ones seen so far; all depths are mixed by how well
     each explained the training text against its longer contexts. A choice never seen in a context
-    is left to the shorter ones. All contexts take part, as rows of one table for each depth.
+    is left to the shorter ones.
+
+    All contexts take part. The longest go, one row for each gram, to the task that holds their last NEAR bytes, which
+    works out their part of the tree; the shorter ones, far fewer, are rows of one table for each length.
     """
     unseen = gram_counts(others, depth).withColumn("n", F.lit(0).cast("long"))
     grams = stored(gram_counts(training, depth).union(unseen).groupBy("gram").agg(F.sum("n").alias("n")))
-    ones = F.when(F.col("one"), F.col("n")).otherwise(0)
-    level = choices(grams).groupBy("node").agg(F.sum(F.col("n") - ones).alias("zeros"), F.sum(ones).alias("ones"))
-    own = block_probability(F.col("zeros"), F.col("ones"))
-    levels = [stored(level.withColumn("own", own).withColumn("weighted", F.col("own")))]
-    # From the deepest contexts up: what a context explains alone, and what its extensions explain together.
+    n_buckets = grams.count() // BUCKET_GRAMS + 1
+
+    def bucket(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.shiftright(column, 8).bitwiseAND((1 << 8 * NEAR) - 1)), F.lit(n_buckets)).alias("bucket")
+
+    nodes = "node long, zeros double, ones double, own double, weighted double"
+    levels = [stored(grams.groupBy(bucket("gram")).applyInArrow(lambda table: near_level(table, depth), nodes))]
+    # From these contexts up: what a context explains alone, and what its extensions explain together.
     high, low = F.greatest("own", "below"), F.least("own", "below")
-    for d in range(depth - 1, -1, -1):
+    for d in range(NEAR - 1, -1, -1):
         shorter = F.col("node").bitwiseAND((1 << 8 * (d + 1)) - 1).alias("node")
         level = levels[-1].groupBy(shorter).agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("below"))
-        mixed = high + F.log1p(F.exp(low - high)) - log(2)
+        mixed = high + F.log1p(F.exp(low - high)) - LOG_TWO
+        own = block_probability(F.col("zeros"), F.col("ones"), F.log)
         levels.append(stored(level.withColumn("own", own).withColumn("weighted", mixed).drop("below")))
     # From the empty context down: what is settled so far, and the share still open.
     seen = F.col("zeros") + F.col("ones")
@@ -135,7 +205,7 @@ def gram_probabilities(training: DataFrame, others: DataFrame, depth: int = DEPT
         else:
             shorter = F.col("node").bitwiseAND((1 << 8 * d) - 1)
             level = level.withColumn("shorter", shorter).join(above.withColumnRenamed("node", "shorter"), "shorter")
-        stop = F.lit(1.0) if d == depth else F.exp(F.least(F.col("own") - log(2) - F.col("weighted"), F.lit(0.0)))
+        stop = F.exp(F.least(F.col("own") - LOG_TWO - F.col("weighted"), F.lit(0.0)))
         settled = F.col("settled") + F.col("open") * stop * estimate
         still_open = F.col("open") * (1 - stop)
         above = level.select(
@@ -144,9 +214,8 @@ def gram_probabilities(training: DataFrame, others: DataFrame, depth: int = DEPT
             F.when(seen > 0, still_open).otherwise(F.col("open")).alias("open"),
             F.when(seen > 0, settled + still_open * estimate).otherwise(F.col("chance")).alias("chance"),
         )
-    chance = F.least(F.greatest("chance", F.lit(1e-12)), F.lit(1 - 1e-12))
-    each = choices(grams).join(above, "node").select("gram", "n", F.log10(F.when(F.col("one"), chance).otherwise(1 - chance)).alias("log"))
-    return stored(each.groupBy("gram").agg(F.first("n").alias("n"), F.sum("log").alias("log_probability")))
+    finished = grams.groupBy(bucket("gram")).cogroup(above.groupBy(bucket("node")))
+    return stored(finished.applyInArrow(lambda table, shorter: finished_grams(table, shorter, depth), "gram long, n long, log_probability double"))
 
 
 class FrequentGrams:
