@@ -17,6 +17,9 @@ from ledgerline.llm.storage import stored
 DEPTH = 5
 # Bytes with their contexts whose probabilities every worker holds; those of others are joined.
 FREQUENT_GRAMS = 300_000
+SLOT_BITS = 21
+# No gram: these hold six bytes.
+NO_GRAM = np.uint64(2**64 - 1)
 # Ends every text; no UTF-8 text holds this byte.
 END = 0xFF
 PIECE = 1 << 21
@@ -218,12 +221,23 @@ def gram_probabilities(training: DataFrame, others: DataFrame, depth: int = DEPT
     return stored(finished.applyInArrow(lambda table, shorter: finished_grams(table, shorter, depth), "gram long, n long, log_probability double"))
 
 
+def slot_of(grams: np.ndarray) -> np.ndarray:
+    """Place of each gram in a table of 2 ** SLOT_BITS."""
+    return ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
 class FrequentGrams:
-    """Probabilities of the most frequent bytes with their contexts."""
+    """Probabilities of the most frequent bytes with their contexts, most frequent first."""
 
     def __init__(self, grams: np.ndarray, log_probability: np.ndarray, depth: int):
-        order = np.argsort(grams)
-        self.grams, self.log_probability, self.depth = grams[order], log_probability[order], depth
+        self.grams, self.log_probability, self.depth = grams, log_probability, depth
+
+    def slots(self) -> tuple[np.ndarray, np.ndarray]:
+        """A table of grams by their hash, and their probabilities. Of several in one slot the most frequent stays; the others count as rare."""
+        held, chances = np.full(1 << SLOT_BITS, NO_GRAM), np.zeros(1 << SLOT_BITS)
+        at = slot_of(self.grams[::-1])
+        held[at], chances[at] = self.grams[::-1], self.log_probability[::-1]
+        return held, chances
 
     @classmethod
     def of(cls, probabilities: DataFrame, n: int, depth: int = DEPTH) -> FrequentGrams:
@@ -233,6 +247,7 @@ class FrequentGrams:
     def score(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """For each text with its end: the sum over frequent grams, and the list of all others (gram, times)."""
         stream, starts = byte_stream(texts, self.depth)
+        held, chances = self.slots()
         totals = np.zeros(len(texts))
         rest_of, rest = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         for first in range(self.depth, len(stream), PIECE):
@@ -240,11 +255,9 @@ class FrequentGrams:
             found = codes(stream, starts, first, last, self.depth)
             places = np.flatnonzero(~is_padding(starts, first, last, self.depth)) + first
             text = np.searchsorted(starts, places, side="right") - 1
-            known = np.zeros(len(found), bool)
-            if len(self.grams):
-                at = np.minimum(np.searchsorted(self.grams, found), len(self.grams) - 1)
-                known = self.grams[at] == found
-                totals += np.bincount(text[known], self.log_probability[at[known]], len(texts))
+            at = slot_of(found)
+            known = held[at] == found
+            totals += np.bincount(text[known], chances[at[known]], len(texts))
             rest_of.append(text[~known])
             rest.append(found[~known])
         of, grams = np.concatenate(rest_of), np.concatenate(rest)
