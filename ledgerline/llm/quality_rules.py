@@ -33,6 +33,10 @@ MIN_CHARS_COMPARED = 200
 MIN_WORDS_COMPARED = 50
 # Largest mean of the two distances that passes, plus what chance may add in a text of n words: CHANCE / n.
 MAX_DISTANCE = 0.18
+# Largest distance by character class alone, for languages without a word list.
+MAX_CHAR_DISTANCE = 0.18
+# Stands for all languages together.
+ANY = "*"
 CHANCE = 3.0
 
 
@@ -137,8 +141,8 @@ def judged_documents(docs: DataFrame) -> DataFrame:
     Base rules reject fewer than MIN_WORDS words, or over MAX_REPEATED_PERCENT per cent of words in
     repeated windows of WINDOW words. The others are compared with their language:
     the make-up of a text by character class and by everyday word against that of all texts
-    of the language, by Jensen-Shannon distance. Texts below the minimum lengths and
-    languages without a word list pass. A null text has no words and fails.
+    of the language, by Jensen-Shannon distance. Texts in other languages, or in none, are compared by character
+    class alone, with the texts of all languages. Texts below the minimum lengths pass. A null text has no words and fails.
 
     Returns the input's columns except ``text``, then the counts, ``char_distance``, ``word_distance``,
     ``base_failed`` and ``kept``; input columns of these names are replaced.
@@ -149,7 +153,7 @@ def judged_documents(docs: DataFrame) -> DataFrame:
         names.append(free_name(docs, stem, names))
     counts, chars, common, lang, all_chars, all_common = names
     others = [c for c in docs.columns if c != "text" and c not in made]
-    counted = docs.select(*others, F.col("lang").alias(lang), text_counts(F.col("text"), F.col("lang")).alias(counts))
+    counted = docs.select(*others, F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang")).otherwise(ANY).alias(lang), text_counts(F.col("text"), F.col("lang")).alias(counts))
     classes, blanks = F.col(f"{counts}.rest.classes"), F.get(F.col(f"{counts}.rest.classes"), F.lit(0))
     small = F.col(f"{counts}.length") - F.aggregate(classes, F.lit(0), lambda a, b: a + b)
     facts = stored(
@@ -167,19 +171,18 @@ def judged_documents(docs: DataFrame) -> DataFrame:
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
-    def summed(column: str, n: int) -> Column:
-        return F.array(*[F.sum(F.get(F.col(column), F.lit(i))).cast("double") for i in range(n)])
-
     compared = ~failed & (F.col("n_words") >= MIN_WORDS_COMPARED) & (F.col("word_chars") >= MIN_CHARS_COMPARED)
 
     def summed(column: str, n: int) -> Column:
         return F.array(*[F.sum(F.get(F.col(column), F.lit(i))).cast("double") for i in range(n)])
 
     def measured(usual_of: DataFrame) -> DataFrame:
-        """``facts`` with distances from the languages' totals over ``usual_of`` (one row for each word list)."""
+        """``facts`` with distances from the languages' totals over ``usual_of`` (one row for each word list, one for all texts)."""
+        own_and_any = F.explode(F.array_distinct(F.array(F.col(lang), F.lit(ANY)))).alias(lang + "of")
         usual = (
-            usual_of.filter(compared & F.col(lang).isin(*COMMON_WORDS))
-            .groupBy(F.col(lang).alias(lang + "of"))
+            usual_of.filter(compared)
+            .select(own_and_any, chars, common)
+            .groupBy(lang + "of")
             .agg(
                 summed(chars, len(CHAR_CLASSES) + 1).alias(all_chars),
                 summed(common, len(COMMON_WORDS["en"]) + 1).alias(all_common),
@@ -188,11 +191,12 @@ def judged_documents(docs: DataFrame) -> DataFrame:
         return (
             facts.join(F.broadcast(usual), F.col(lang) == F.col(lang + "of"), "left")
             .withColumn("char_distance", F.when(compared, distance(F.col(chars), F.col(all_chars))))
-            .withColumn("word_distance", F.when(compared, distance(F.col(common), F.col(all_common))))
+            .withColumn("word_distance", F.when(compared & F.col(common).isNotNull(), distance(F.col(common), F.col(all_common))))
             .drop(lang + "of", all_chars, all_common)
         )
 
-    strange = (F.col("char_distance") + F.col("word_distance")) / 2 > MAX_DISTANCE + CHANCE / F.col("n_words")
+    both = (F.col("char_distance") + F.col("word_distance")) / 2 > MAX_DISTANCE + CHANCE / F.col("n_words")
+    strange = F.when(F.col(lang) == ANY, F.col("char_distance") > MAX_CHAR_DISTANCE + CHANCE / F.col("n_words")).otherwise(both)
     # Junk bends the totals towards itself, so they are taken again without what strays from the first ones.
     first = measured(facts)
     return (

@@ -21,6 +21,10 @@ PATTERNS = {
 # A run too short to count can hold no other match of the same kind, so these find the same secrets quicker.
 QUICK = {"access": r"AKIA[A-Z0-9]{14,}", "hex": r"[0-9a-f]{16,}"}
 
+# Keys that stand alone, without a word that names them, hold capitals and digits, which long words and names in code seldom do.
+BARE = "bare"
+BARE_PATTERN = (r"[A-Za-z0-9_]{20,}", 0, 20)
+
 # A value in use by so many owners is a copied example, not somebody's credential.
 EXAMPLE_OWNERS = 3
 
@@ -30,18 +34,19 @@ def spans_of(text: Column, kind: str) -> Column:
 
     The pieces between the matches give the places, since SQL returns only the matched strings.
     """
-    pattern, group, least = PATTERNS[kind]
+    pattern, group, least = PATTERNS.get(kind, BARE_PATTERN)
     pattern = QUICK.get(kind, pattern)
-    rank = list(PATTERNS).index(kind)
+    rank = [*PATTERNS, BARE].index(kind)
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,value:string>>")
 
     def located(matches: Column) -> Column:
         def place(gaps: Column) -> Column:
             lengths = F.zip_with(gaps, matches, lambda g, m: F.length(g) + F.coalesce(F.length(m), F.lit(0)))
-            ends = F.transform(matches, lambda m, k: F.aggregate(F.slice(lengths, 1, k + 1), F.lit(0), lambda a, b: a + b))
+            # Running totals behind a leading 0; the text after the last match has no end of its own.
+            sums = F.aggregate(lengths, F.array(F.lit(0)), lambda found, n: F.concat(found, F.array(F.element_at(found, -1) + n)))
             return F.zip_with(
                 matches,
-                ends,
+                F.slice(sums, 2, F.size(matches)),
                 lambda m, end: F.struct(
                     (end - F.length(m)).alias("start"),
                     F.lit(rank).alias("rank"),
@@ -57,6 +62,18 @@ def spans_of(text: Column, kind: str) -> Column:
     return F.filter(found, lambda s: F.length(s.value) >= least)
 
 
+def all_spans(text: Column) -> Column:
+    """Spans of every kind by start and then kind; bare keys only where no other span lies."""
+
+    def with_bare(base: Column) -> Column:
+        def alone(s: Column) -> Column:
+            return s.value.rlike("[A-Z]") & s.value.rlike("[0-9]") & ~F.exists(base, lambda b: (b.start < s.end) & (s.start < b.end))
+
+        return F.array_sort(F.concat(base, F.filter(spans_of(text, BARE), alone)))
+
+    return bound(F.concat(*[spans_of(text, kind) for kind in PATTERNS]), with_bare)
+
+
 def secret_spans(docs: DataFrame, repository: Column, owner: Column, columns: list[str]) -> DataFrame:
     """Find secrets in every text and count, over the whole corpus, who uses each value.
 
@@ -65,6 +82,9 @@ def secret_spans(docs: DataFrame, repository: Column, owner: Column, columns: li
     use the value, as with keys copied from manuals; the others belong to few and look live. Null owners or repositories
     are not counted. Null texts have no secrets. Hashes of values are counted by owner before
     they are counted in all, so a value that stands everywhere costs no more than others.
+
+    Bare keys, which nothing but their look gives away, are reported only if their owners are too few for an example:
+    names and sample keys that stand in many places are left out.
     """
     names: list[str] = []
     for stem in ("_row", "_repository", "_owner", "_spans", "_span", "_hash", "_n_repositories", "_n_owners"):
@@ -77,7 +97,7 @@ def secret_spans(docs: DataFrame, repository: Column, owner: Column, columns: li
             *columns,
             repository.alias(repo),
             owner.alias(own),
-            F.array_sort(F.concat(*[spans_of(text, kind) for kind in PATTERNS])).alias(spans),
+            all_spans(text).alias(spans),
         )
     )
     each = found.select(row, repo, own, F.explode(spans).alias(span)).withColumn(value, F.xxhash64(f"{span}.value"))
@@ -108,15 +128,18 @@ def secret_spans(docs: DataFrame, repository: Column, owner: Column, columns: li
         found.select(row, *columns)
         .join(judged, row, "left")
         .withColumn("secrets", F.coalesce("secrets", F.array().cast(judged.schema["secrets"].dataType)))
+        .withColumn("secrets", F.filter("secrets", lambda s: (s.kind != BARE) | ~s.example))
         .select(*columns, "secrets")
     )
 
 
 def secrets_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets of every document. Sources serve as repositories; what stands before a slash in their name is the owner."""
+    """Secrets of every document. Each document is a repository of its own, and its source the owner."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source")
-    found = secret_spans(docs, F.col("source"), F.substring_index("source", "/", 1), ["doc_id"])
-    places = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    found = secret_spans(docs, F.col("doc_id"), F.col("source"), ["doc_id"])
+
+    def places(spans) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
     def count(test) -> Column:
         return F.size(F.filter("secrets", test)).cast("bigint")
@@ -127,8 +150,8 @@ def secrets_report(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id",
         *[of_kind(kind).alias(f"n_{kind}") for kind in PATTERNS],
-        F.sha2(places, 256).alias("base_sha256"),
-        places.alias("spans"),
+        F.sha2(places(F.filter("secrets", lambda s: s.kind != BARE)), 256).alias("base_sha256"),
+        places("secrets").alias("spans"),
         count(lambda s: s.example).alias("n_examples"),
         count(lambda s: ~s.example).alias("n_live"),
     )
