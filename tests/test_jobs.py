@@ -95,6 +95,18 @@ def test_inserts_and_corrections(spark, folder):
     assert rows(C.restate_after_corrections(spark, folder)) == [(DATE(2024, 6, 1), 1, Decimal("18.00"), True)]
 
 
+def test_movement_history(spark, folder):
+    # The second correction of movement 3 is refused, so it makes no version.
+    asked = dt.datetime(2026, 1, 1)
+    amounts = lambda quantity, cost: (Decimal(quantity), Decimal(cost))
+    assert rows(C.movement_history(spark, folder)) == [
+        (1, 0, None, None, None, "Nuevo", *amounts("2.00", "1.50")),
+        (2, 0, None, None, None, None, *amounts("1.00", "4.00")),
+        (3, 0, None, None, asked, "Nuevo", *amounts("3.00", "2.00")),
+        (3, 1, 1, asked, None, "Usado", *amounts("3.00", "6.00")),
+    ]
+
+
 def test_monthly_summary(spark, folder):
     stored = (DATE(2024, 6, 1), 5, Decimal("7.00"))
     assert rows(C.monthly_summary_refresh(spark, folder, as_of=DATE(2024, 4, 1))) == [(DATE(2024, 3, 1), 1, Decimal("3.00")), stored]
