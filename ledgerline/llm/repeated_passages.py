@@ -238,21 +238,21 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """
     docs = docs.drop("kept", "removed")
     names: list[str] = []
-    for stem in ("_row", "_hits", "_first", "_cut"):
+    for stem in ("_row", "_hits", "_first", "_cut", "_check"):
         names.append(free_name(docs, stem, names))
-    row, hits, first, cut = names
+    row, hits, first, cut, check = names
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     own = F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID))
-    keyed = docs.withColumn(row, F.xxhash64("text").bitwiseAND(NO_ID))
-    leads = stored(keyed.groupBy(row).agg(F.min(own).alias(first)))
+    # Two hashes recognise equal texts: the first one names a text, and both together tell texts apart.
+    keyed = docs.withColumn(row, F.xxhash64("text").bitwiseAND(NO_ID)).withColumn(check, F.xxhash64(F.lit(1), "text"))
+    leads = stored(keyed.groupBy(row, check).agg(F.min(own).alias(first)))
     texts = keyed.select(F.col(row).alias("row"), text.alias("text"))
     n_bytes, n_texts = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count(F.lit(1))).first()
     n_buckets = int(n_bytes // BUCKET_BYTES) + 1
     shared = shared_anchors(texts, n_buckets, max(MANY_DOCUMENTS, n_texts // MANY_PARTS))
     common = [np.frombuffer(r.anchors, np.uint32) for r in shared.filter("row = -1").select("anchors").collect()]
     asked = shared.filter("row >= 0").groupBy(F.col("row").alias(row)).agg(F.collect_list("anchors").alias(hits))
-    # Both joins read the texts by the same key, so Spark shuffles them once.
-    held = keyed.join(leads.join(asked, row), row).filter(own == F.col(first)).select(F.col(row).alias("row"), own.alias("id"), text.alias("text"), F.col(hits).alias("anchors"))
+    held = keyed.join(leads.join(asked, row), [row, check]).filter(own == F.col(first)).select(F.col(row).alias("row"), own.alias("id"), text.alias("text"), F.col(hits).alias("anchors"))
     found = candidates(held, np.concatenate([*common, np.empty(0, np.uint32)])).withColumn("digest", F.xxhash64("stretch"))
 
     def holders(table: pa.Table) -> pa.Table:
@@ -260,21 +260,23 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
         least = first_holders(stretches, table.column("id").to_numpy())
         starts = np.cumsum([0] + [len(x) - LEAST_BYTES + 1 for x in stretches[:-1]])
         lowest = pa.array(np.minimum.reduceat(least, starts))
-        return pa.table([table.column("anchor"), table.column("digest"), lowest, in_runs(least, starts)], ["anchor", "digest", "lowest", "holders"])
+        columns = [table.column("anchor"), table.column("digest"), lowest, in_runs(least, starts)]
+        return pa.table(columns, ["anchor", "digest", "lowest", "holders"]).filter(pc.less(lowest, table.column("most").combine_chunks()))
 
-    distinct = found.groupBy("anchor", "stretch").agg(F.min("id").alias("id")).withColumn("digest", F.xxhash64("stretch"))
+    distinct = found.groupBy("anchor", "stretch").agg(F.min("id").alias("id"), F.max("id").alias("most")).withColumn("digest", F.xxhash64("stretch"))
     bucket = F.pmod(F.shiftright("anchor", 7), F.lit(n_buckets))
-    judged = distinct.groupBy(bucket.alias("bucket")).applyInArrow(holders, "anchor long, digest long, lowest long, holders binary")
+    # Stretches go out whole to be judged; on the way back to the texts they go by their hashes.
+    judged = stored(distinct.groupBy(bucket.alias("bucket")).applyInArrow(holders, "anchor long, digest long, lowest long, holders binary"))
     covered = (
         found.select("anchor", "digest", "row", "id", "start")
-        .join(judged, ["anchor", "digest"])
+        .join(judged.hint("merge"), ["anchor", "digest"])
         .filter("lowest < id")
-        .groupBy(F.col("row").alias(row))
+        .groupBy(F.col("row").alias(row), F.col("id").alias(first))
         .agg(F.collect_list(F.struct("start", "holders")).alias(hits))
     )
     trim = F.pandas_udf(without_repeats, "kept binary, removed array<struct<start:long,end:long>>")
     return (
-        keyed.join(leads.join(covered, row, "left"), row)
+        keyed.join(leads.join(covered, [row, first], "left"), [row, check])
         .withColumn(cut, trim(text, own, F.col(first), F.col(f"{hits}.start"), F.col(f"{hits}.holders")))
         .select(*docs.columns, f"{cut}.kept", f"{cut}.removed")
     )
