@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.columns import LOWER, UPPER, bound, free_name, split_words
+from ledgerline.llm.storage import stored
 
 WINDOW = 10
 # Everything between words, after lower-casing: ASCII characters but digits and small letters.
@@ -39,6 +40,39 @@ def item_windows(items: DataFrame, width: int = WINDOW) -> DataFrame:
     return each.select("item", key.alias("key"), F.slice("words", F.col("start") + 1, F.col("width")).alias("window")).distinct()
 
 
+def hit_positions(hits: Column) -> Column:
+    """Sorted positions, from 0, of the words inside any of ``hits`` (start, width)."""
+    positions = F.flatten(F.transform(hits, lambda h: F.sequence(h.start, h.start + h.width - 1)))
+    return F.array_sort(F.array_distinct(positions))
+
+
+def contamination_by_shuffle(docs: DataFrame, grams: DataFrame, columns: list[str], widths: list[int]) -> DataFrame:
+    """As ``contamination``, for more windows (item, key, window) than an executor can hold.
+
+    Windows of documents and items meet by a 128-bit hash of their words. Texts stay where they are: only
+    hashes are shuffled, and the hits of each document come back to it.
+    """
+
+    def digest(window: Column) -> Column:
+        return F.unhex(F.md5(F.array_join(window, " ")))
+
+    def windows(words: Column, width: int) -> Column:
+        starts = F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.struct(i.alias("start"), F.lit(width).alias("width"), digest(F.slice(words, i + 1, width)).alias("digest")))
+
+    words = benchmark_words(F.col("text")).alias("words")
+    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*columns).alias("document"), words))
+    each = texts.select("row", F.inline(F.concat(*[windows(F.col("words"), n) for n in widths])))
+    wanted = grams.toDF("item", "key", "window").select("item", digest(F.col("window")).alias("digest"))
+    hits = each.join(wanted, "digest").groupBy("row").agg(F.collect_set(F.struct("start", "width")).alias("hits"), F.sort_array(F.collect_set("item")).alias("items"))
+    return texts.join(hits, "row", "left").select(
+        "document.*",
+        F.size("words").cast("bigint").alias("n_words"),
+        F.coalesce(hit_positions(F.col("hits")), F.array().cast("array<int>")).alias("hit_words"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+    )
+
+
 def contamination(docs: DataFrame, items: DataFrame, columns: list[str], width: int = WINDOW) -> DataFrame:
     """Mark every document with the benchmark items whose windows occur in it.
 
@@ -57,7 +91,8 @@ def contamination(docs: DataFrame, items: DataFrame, columns: list[str], width:
     row, words, spots, spot, item, key, window = names
     grams = item_windows(items, width).toDF(item, key, window)
     widths = [r[0] for r in grams.select(F.size(window)).distinct().collect()]
-    n_grams = grams.count()
+    if grams.count() > MAX_BROADCAST_WINDOWS:
+        return contamination_by_shuffle(docs, grams, columns, widths)
 
     marker = F.array(F.struct(F.lit(-1).alias("start"), F.lit(0).cast("bigint").alias("key")))
 
@@ -70,9 +105,7 @@ def contamination(docs: DataFrame, items: DataFrame, columns: list[str], width:
     no_window = docs.sparkSession.range(1).select(
         F.lit(None).cast("string").alias(item), F.lit(0).cast("bigint").alias(key), F.lit(None).cast("array<string>").alias(window)
     )
-    grams = grams.union(no_window)
-    if n_grams <= MAX_BROADCAST_WINDOWS:
-        grams = F.broadcast(grams)
+    grams = F.broadcast(grams.union(no_window))
     looked_up = (
         docs.select(F.monotonically_increasing_id().alias(row), *columns, benchmark_words(F.col("text")).alias(words))
         .withColumn(spots, bound(F.col(words), lambda w: F.concat(marker, *[keys(w, n) for n in widths])))
@@ -92,14 +125,13 @@ def contamination(docs: DataFrame, items: DataFrame, columns: list[str], width:
         hits.alias(spot),
         F.sort_array(F.collect_set(item)).alias("items"),
     )
-    positions = F.flatten(F.transform(spot, lambda h: F.sequence(h.start, h.start + h.width - 1)))
-    return marked.select(f"{spots}.*", F.array_sort(F.array_distinct(positions)).alias("hit_words"), "items")
+    return marked.select(f"{spots}.*", hit_positions(F.col(spot)).alias("hit_words"), "items")
 
 
 def decontaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no window of a benchmark item."""
-    marked = contamination(docs, items, docs.columns)
-    return marked.filter(F.size("hit_words") == 0).select(*docs.columns)
+    """The documents that hold no window of a benchmark item, with all their columns, whatever their names."""
+    whole = docs.select(F.struct(*docs.columns).alias("whole"), "text")
+    return contamination(whole, items, ["whole"]).filter(F.size("hit_words") == 0).select("whole.*")
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
