@@ -119,10 +119,16 @@ def contamination(docs: DataFrame, items: DataFrame, columns: list[str], width:
     found = looked_up.join(grams, (F.col(f"{spot}.key") == F.col(key)) & same)
     is_marker = start < 0
     document = F.struct(*columns, F.size(words).cast("bigint").alias("n_words"))
-    hits = F.collect_set(F.when(~is_marker, F.struct(start.alias("start"), F.size(window).alias("width"))))
+    # Grouping may hold all rows of a task, so the words of the texts end here.
+    found = found.select(
+        row,
+        F.when(is_marker, document).alias(spots),
+        F.when(~is_marker, F.struct(start.alias("start"), F.size(window).alias("width"))).alias(spot),
+        item,
+    )
     marked = found.groupBy(row).agg(
-        F.first(F.when(is_marker, document), ignorenulls=True).alias(spots),
-        hits.alias(spot),
+        F.first(spots, ignorenulls=True).alias(spots),
+        F.collect_set(spot).alias(spot),
         F.sort_array(F.collect_set(item)).alias("items"),
     )
     return marked.select(f"{spots}.*", hit_positions(F.col(spot)).alias("hit_words"), "items")
