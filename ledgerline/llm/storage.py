@@ -2,34 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
+from ledgerline.operators.lineage import new_folder, stored
 
-from pyspark.sql import DataFrame, SparkSession
-
-from ledgerline.session import checkpoint_root
-
-# Lets Spark delete a query's shuffle files as soon as it has ended, not when the driver next collects garbage.
-CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A path below the checkpoint folder that nothing uses yet."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` once below the checkpoint folder and read it back.
-
-    Later passes then see the same rows, even if executors were lost in between,
-    and read only the columns they need. The table keeps partitions as they were
-    written, but a reader may see them in other splits. The shuffle files of the step go once it is written.
-    """
-    spark = df.sparkSession
-    path = new_folder(spark, "step")
-    before = spark.conf.get(CLEAN_SHUFFLES, "false")
-    spark.conf.set(CLEAN_SHUFFLES, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(CLEAN_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["new_folder", "stored"]
