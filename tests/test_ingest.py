@@ -4,7 +4,9 @@ import datetime as dt
 
 import pytest
 
+from ledgerline.operators.lineage import freeze
 from ledgerline.schemas import MOVEMENT_STAGING_DDL
+from ledgerline.streaming import ingest
 from ledgerline.streaming.ingest import TABLES, IngestStore, ingest_batch
 
 
@@ -98,3 +100,13 @@ def test_a_batch_reads_only_ids_that_it_can_meet(spark, scratch):
     assert [r[0] for r in store.known_ids(ids(5 << 20, (5 << 20) + 9), 2).collect()] == [5 << 20]
     assert sorted(r[0] for r in store.known_ids(ids(2, (5 << 20) + 9), 2).collect()) == [1, 5 << 20]
     assert store.known_ids(ids(9 << 20), 2).count() == 0
+
+
+def test_members_are_looked_up_without_reading_the_rows_again(spark, scratch, monkeypatch):
+    frozen = []
+    monkeypatch.setattr(ingest, "freeze", lambda df: frozen.append(df) or freeze(df))
+    frame(spark, 1).write.parquet(f"{scratch}/rows")
+    ingest_batch(spark.read.parquet(f"{scratch}/rows"), 0, IngestStore(spark, f"{scratch}/store"))
+    judged = next(df for df in frozen if "reason" in df.columns)
+    leaves = judged._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n")
+    assert leaves.count("Relation [") == 1
