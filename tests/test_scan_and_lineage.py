@@ -4,7 +4,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerline.functions.cleaning import clean_decimal, clean_id, clean_optional_timestamp
-from ledgerline.operators.lineage import freeze
+from ledgerline.operators.lineage import checkpointed, freeze
 from ledgerline.schemas import MOVEMENT_COLUMNS
 from ledgerline.sources.delimited import read_movement_csv
 
@@ -36,3 +36,9 @@ def test_freeze_keeps_rows_and_cuts_lineage(spark):
     assert sorted(frozen.collect()) == sorted(df.collect())
     assert "Range" not in frozen._jdf.queryExecution().optimizedPlan().toString()
     assert not frozen.storageLevel.useMemory
+
+
+def test_a_small_frozen_step_does_not_keep_every_shuffle_partition(spark):
+    counted = spark.range(100).groupBy((F.col("id") % 10).alias("digit")).count()
+    for frozen in (freeze(counted), checkpointed(counted)):
+        assert frozen.rdd.getNumPartitions() < int(spark.conf.get("spark.sql.shuffle.partitions"))
