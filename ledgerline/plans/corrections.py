@@ -80,7 +80,7 @@ def fold_corrections(facts: DataFrame, corrections: DataFrame, states: DataFrame
         broadcast_if_small(state_ref), "_skey", "left"
     )
     start = facts.select("movement_id", "state_id", "quantity", "storage_cost")
-    ordered = resolved.join(start, "movement_id").repartition("movement_id").sortWithinPartitions("movement_id", "requested_at", "correction_id")
+    ordered = start.join(broadcast_if_small(resolved, corrections.count()), "movement_id").repartition("movement_id").sortWithinPartitions("movement_id", "requested_at", "correction_id")
     return ordered.select(
         "movement_id", "correction_id", F.col("requested_at").cast("timestamp_ntz"), F.col("set_state").isNotNull(), "set_state_id",
         "set_quantity", "set_storage_cost", "state_id", "quantity", "storage_cost",
@@ -94,7 +94,7 @@ def apply_corrections(facts: DataFrame, corrections: DataFrame, states: DataFram
     final = folded.where("last").select("movement_id", *[F.col(c).alias(f"_{c}") for c in changed], F.col("version").alias("applied"))
     refused = folded.where("refused").select("correction_id", "movement_id")
     touched = F.col("applied").isNotNull()
-    updated = facts.join(final, "movement_id", "left").select(
+    updated = facts.join(broadcast_if_small(final), "movement_id", "left").select(
         *[F.when(touched, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) if c in changed else F.col(c) for c in facts.columns],
         F.coalesce(F.col("applied"), F.lit(0)).cast("int").alias("applied"),
     )

@@ -169,3 +169,10 @@ def test_declared_schema_is_enforced(spark, scratch):
     assert [tuple(r) for r in table.read().collect()] == [("05", "x")]
     with pytest.raises(Exception):
         table.write(spark.createDataFrame([(1,)], "other int"))
+
+
+def test_a_table_of_a_set_may_follow_from_one_written_before_it(spark, scratch):
+    store = TableSet(spark, f"{scratch}/set")
+    store.write({"rows": spark.range(5), "sizes": lambda written: written("rows").groupBy().count()})
+    store.write({"rows": spark.range(7), "sizes": lambda written: written("rows").groupBy().count()})
+    assert [store.read("sizes", v).first()[0] for v in (1, 2)] == [5, 7]
