@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import name_key
+from ledgerline.operators.dedup import first_per_key
 from ledgerline.plans.corrections import apply_corrections, movement_versions
 from ledgerline.plans.loads import append_checked, expiry_violations
 from ledgerline.plans import summary
@@ -176,3 +177,11 @@ def test_a_table_of_a_set_may_follow_from_one_written_before_it(spark, scratch):
     store.write({"rows": spark.range(5), "sizes": lambda written: written("rows").groupBy().count()})
     store.write({"rows": spark.range(7), "sizes": lambda written: written("rows").groupBy().count()})
     assert [store.read("sizes", v).first()[0] for v in (1, 2)] == [5, 7]
+
+
+def test_first_rows_come_from_one_pass(spark, scratch):
+    rows = [(1, 5, "b"), (1, 3, "a"), (1, 3, "a"), (1, None, "c"), (2, None, "d"), (None, 1, "e"), (3, 9, "f")]
+    spark.createDataFrame(rows, "id int, place int, name string").write.parquet(f"{scratch}/rows")
+    first = first_per_key(spark.read.parquet(f"{scratch}/rows"), ["id"], "place")
+    assert sorted(first.collect()) == [(1, 3, "a"), (1, 3, "a"), (3, 9, "f")]
+    assert first._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
