@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.cleaning import clean_decimal, clean_id, clean_optional_timestamp
 from ledgerline.operators.lineage import checkpointed, freeze
 from ledgerline.schemas import MOVEMENT_COLUMNS
+from ledgerline.session import SPLIT_SETTING, configure
 from ledgerline.sources.delimited import read_movement_csv
 
 
@@ -30,6 +31,19 @@ def test_line_numbers_survive_other_splits(spark, scratch):
     assert sorted((r[0], r[1]) for r in got) == [(i + 2, f"v{i}") for i in range(4000)]
 
 
+def test_large_files_are_read_in_splits_that_fit_a_task(spark):
+    before = spark.conf.get(SPLIT_SETTING)
+    try:
+        found = {}
+        for size in ("128m", "1g", "16m", "40000"):
+            spark.conf.set(SPLIT_SETTING, size)
+            configure(spark)
+            found[size] = spark.conf.get(SPLIT_SETTING)
+    finally:
+        spark.conf.set(SPLIT_SETTING, before)
+    assert found == {"128m": str(24 << 20), "1g": str(24 << 20), "16m": "16m", "40000": "40000"}
+
+
 def test_freeze_keeps_rows_and_cuts_lineage(spark):
     df = spark.range(100).withColumn("twice", F.col("id") * 2).where(F.col("id") % 7 != 3)
     frozen = freeze(df)
