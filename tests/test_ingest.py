@@ -7,7 +7,7 @@ import pytest
 from ledgerline.operators.lineage import freeze
 from ledgerline.schemas import MOVEMENT_STAGING_DDL
 from ledgerline.streaming import ingest
-from ledgerline.streaming.ingest import TABLES, IngestStore, ingest_batch
+from ledgerline.streaming.ingest import LISTING_SETTING, TABLES, IngestStore, ingest_batch, run_ingest
 
 
 def line(file, no, movement, warehouse, province, product, category, flag="true", quantity="2", cost="3", expires=None):
@@ -110,3 +110,14 @@ def test_members_are_looked_up_without_reading_the_rows_again(spark, scratch, mo
     judged = next(df for df in frozen if "reason" in df.columns)
     leaves = judged._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n")
     assert leaves.count("Relation [") == 1
+
+
+def test_files_are_listed_in_few_tasks(spark, scratch):
+    frame(spark, 1, 2, 3).write.partitionBy("source_file").parquet(f"{scratch}/landing")
+    before, during = spark.conf.get(LISTING_SETTING), []
+    store = run_ingest(
+        spark, f"{scratch}/landing", f"{scratch}/store", f"{scratch}/progress", on_batch=lambda _: during.append(int(spark.conf.get(LISTING_SETTING)))
+    )
+    check(store)
+    assert during and max(during) <= 32
+    assert spark.conf.get(LISTING_SETTING) == before
