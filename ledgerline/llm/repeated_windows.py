@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.columns import free_name
-from ledgerline.llm.word_windows import run_hashes, run_minima, smallest_holders, word_hashes
+from ledgerline.llm.word_windows import run_hashes, run_minima, smallest_holders, window_hashes, word_hashes
 
 WINDOW = 13
 MINIMISER = 3
@@ -154,18 +154,24 @@ def covered_words(table: pa.Table) -> pa.Table:
     found = [[column(known, c) for c in ("ids", "prints", "starts", "words")]]
     found[0][3] = found[0][2] + found[0][3]
     if table.num_rows:
-        text = b"".join([pa.decompress(t, n, "zstd", asbytes=True) for t, n in zip(table.column("text").to_pylist(), table.column("size").to_pylist())])
         ids, prints, starts, words = (column(table, c).astype(np.int64) for c in ("ids", "prints", "starts", "words"))
-        data = np.frombuffer(text, np.uint8)
-        ends = np.flatnonzero(data == 32)
-        hashes = run_hashes(word_hashes(data, ends), WINDOW)
-        order = np.argsort(ids, kind="stable")
+        packed = zip(table.column("text"), table.column("size").to_pylist())
+        text = b"".join([pa.decompress(t.as_buffer(), n, "zstd", asbytes=True) for t, n in packed])
+        del table
+        # A bucket has far more words and windows than bytes to spare, so their numbers take 32 bits where these do.
+        kind = np.int32 if len(text) < 1 << 31 else np.int64
+        ends = np.flatnonzero(np.frombuffer(text, np.uint8) == 32).astype(kind)
+        order = np.argsort(ids, kind="stable").astype(kind)
         sizes = (words - WINDOW + 1)[order]
         owner = np.repeat(order, sizes)
-        inside = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        windows = (np.cumsum(words) - words)[owner] + inside
-        hit = smallest_holders(text, ends, windows, WINDOW, hashes[windows], ids[owner]) < ids[owner]
-        found.append(runs(ids, prints, (starts[owner] + inside)[hit], owner[hit]))
+        inside = np.arange(len(owner), dtype=kind)
+        inside -= np.repeat((np.cumsum(sizes) - sizes).astype(kind), sizes)
+        windows = (np.cumsum(words) - words).astype(kind)[owner]
+        windows += inside
+        hashes = window_hashes(text, ends, WINDOW)[windows]
+        own = ids[owner]
+        hit = np.flatnonzero(smallest_holders(text, ends, windows, WINDOW, hashes, own) < own)
+        found.append(runs(ids, prints, starts[owner[hit]] + inside[hit], owner[hit]))
     columns = [np.concatenate(c) for c in zip(*found)]
     return pa.table([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int32()))], ["id", "print", "start", "end"])
 

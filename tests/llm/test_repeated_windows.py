@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm import repeated_windows as rw
@@ -77,5 +79,34 @@ def test_hashes_do_not_depend_on_the_place(monkeypatch):
         assert found[0] == found[2] == found[5] and found[1] == found[3] and len(set(found)) == 3
 
 
+def test_window_hashes_in_blocks(monkeypatch):
+    text = b"".join(b"w%d " % (i % 37) for i in range(500))
+    data = np.frombuffer(text, np.uint8)
+    ends = np.flatnonzero(data == 32)
+    expected = ww.run_hashes(ww.word_hashes(data, ends), 13).tolist()
+    for size in (1, 60, 488, 1 << 17):
+        monkeypatch.setattr(ww, "BLOCK_WORDS", size)
+        assert ww.window_hashes(text, ends.astype(np.int32), 13).tolist() == expected
+    assert len(ww.window_hashes(b"one two ", np.array([3, 7]), 13)) == 0
+
+
+def test_memory_of_a_bucket():
+    n, words = 40_000, 20
+    text = b"".join(b"%05d " % (i % 99_991) for i in range(n * words))
+    ids, places = np.arange(n), np.zeros(n, np.int32)
+    packed = pa.compress(text, "zstd", asbytes=True)
+    kinds = [pa.int32(), pa.list_(pa.int64()), *[pa.list_(pa.int32())] * 3, pa.binary(), pa.int32()]
+    row = [0, ids, places, places, places + words, packed, len(text)]
+    table = pa.table([pa.array([v], k) for v, k in zip(row, kinds)], [c.split()[0] for c in rw.PACKED.split(", ")])
+    tracemalloc.start()
+    try:
+        found = rw.covered_words(table)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.num_rows > 0
+    assert peak < 75 * n * words
+
+
 def test_no_documents(spark):
     assert rw.repeated_windows(spark.createDataFrame([], "doc_id long, text string")).count() == 0
