@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,12 +99,19 @@ def features(text: str) -> np.ndarray:
     return np.array(keys, np.int64) % FEATURES
 
 
+def feature_rows(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The features of each text, as views of the column's memory."""
+    return [row for chunk in column.chunks if len(chunk) for row in np.split(chunk.flatten().to_numpy(), np.cumsum(chunk.value_lengths())[:-1])]
+
+
 def trained(rows: list[np.ndarray], target: np.ndarray, seed: int = 3) -> np.ndarray:
     """Weights of a logistic scorer (the last is its constant), by stochastic steps scaled to each weight.
 
     A feature of fewer than MIN_TEXTS texts would only help to remember these, and gets no weight.
     """
-    texts_with = np.bincount(np.concatenate([*rows, np.empty(0, np.int64)]).astype(np.int64), minlength=FEATURES)
+    texts_with = np.zeros(FEATURES, np.int64)
+    for r in rows:
+        np.add.at(texts_with, r, 1)
     rows = [r[texts_with[r] >= MIN_TEXTS] for r in rows]
     weights, squares = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-3)
     order = np.random.default_rng(seed)
@@ -148,18 +156,19 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def hashed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: features(t or "").astype(np.int32))
 
+    # As Arrow columns: one Python object for each feature would take some hundred megabytes.
     sample = (
         docs.withColumn("rank", F.xxhash64("doc_id", "text"))
         .join(F.broadcast(chosen.select("rank", "votes")), "rank")
-        .select(hashed("text").alias("features"), "votes", "rank")
+        .select(hashed("text").alias("features"), "votes.junk", "votes.toxic", "rank")
         .limit(TRAINING_ROWS)
-        .toPandas()
-        .sort_values("rank")
+        .toArrow()
+        .sort_by("rank")
     )
-    rows = [np.asarray(r, np.int64) for r in sample["features"]]
+    rows = feature_rows(sample["features"])
     weights = {}
     for fault in model:
-        said = [tuple(v[fault]) for v in sample["votes"]]
+        said = [tuple(v) for v in sample[fault].to_pylist()]
         judged = [i for i, v in enumerate(said) if any(x is not None for x in v)]
         weights[fault] = trained([rows[i] for i in judged], np.array([model[fault][said[i]] for i in judged]))
     shared = docs.sparkSession.sparkContext.broadcast(weights)
