@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import decontamination, mixing, near_duplicates, quality_rules, sharding
-from ledgerline.llm.storage import new_folder
+from ledgerline.llm.storage import new_folder, shuffles_deleted
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,10 +44,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents in ``folder``; each writes its result, which the next one reads."""
+    """Apply all stages to the documents in ``folder``; each writes its result, which the next one reads.
+
+    The shuffle files of a stage go once its result is written, so they take no room beside those of the next.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         path = new_folder(spark, name)
-        stage(spark, docs, folder).write.parquet(path)
+        result = stage(spark, docs, folder)
+        with shuffles_deleted(spark):
+            result.write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

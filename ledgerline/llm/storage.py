@@ -2,6 +2,6 @@
 
 from __future__ import annotations
 
-from ledgerline.operators.lineage import new_folder, stored
+from ledgerline.operators.lineage import new_folder, shuffles_deleted, stored
 
-__all__ = ["new_folder", "stored"]
+__all__ = ["new_folder", "shuffles_deleted", "stored"]
